@@ -71,13 +71,15 @@ def build_index(train: DataFrame, features: Sequence[str], id_col: str, p: float
     if rows is None:
         rows = train.count()
     n_piv = default_pivot_count(rows) if pivots is None else max(1, int(pivots))
+    # Repeated rows share an id and so a hash; take twice as many and keep
+    # distinct coordinates, so no two pivots coincide and every cell is used.
     picked = (
         train.select(*features, F.xxhash64(F.lit(seed), F.col(id_col)).alias("_h"), F.col(id_col))
         .orderBy("_h", id_col)
-        .limit(n_piv)
+        .limit(2 * n_piv)
         .collect()
     )
-    piv = tuple(tuple(float(r[f]) for f in features) for r in picked)
+    piv = tuple(dict.fromkeys(tuple(float(r[f]) for f in features) for r in picked))[:n_piv]
     dists = _pivot_distances_sql(features, piv, p)
     assigned = (
         train.select("*", expr(f"array({', '.join(dists)}) AS _pd"))
@@ -158,15 +160,19 @@ def knn_join(
     rel, ab = num(1.0 + _REL_SLACK), num(_ABS_SLACK)
     radii = _lit_array(index.radii, "DOUBLE")
     counts = _lit_array(index.counts, "BIGINT")
+    # Positions in this array are cell ids, so empty cells stay in it as nulls.
     cells = (
-        f"filter(zip_with(zip_with(_d, {radii}, (d, r) -> named_struct('dqp', d, 'lb', d - r)), {counts}, "
-        "(c, n) -> named_struct('dqp', c.dqp, 'lb', c.lb, 'n', n)), c -> c.n > 0)"
+        f"zip_with(zip_with(_d, {radii}, (d, r) -> named_struct('dqp', d, 'lb', d - r)), {counts}, "
+        "(c, n) -> named_struct('dqp', c.dqp, 'lb', c.lb, 'n', n))"
     )
     qc = (
         qd.select("_qid", *qf, "_d", expr(f"{_theta_sql(index, k)} * {rel} + {ab} AS _theta"))
         .select(
             "_qid", *qf, "_theta",
-            expr(f"posexplode(transform({cells}, c -> IF(c.lb <= _theta, c.dqp, CAST(NULL AS DOUBLE)))) AS (_pid, _dqp)"),
+            expr(
+                f"posexplode(transform({cells}, c -> IF(c.n > 0 AND c.lb <= _theta, c.dqp, CAST(NULL AS DOUBLE)))) "
+                "AS (_pid, _dqp)"
+            ),
         )
         .where("_dqp IS NOT NULL")
     )

@@ -119,3 +119,17 @@ pred AS (SELECT probe_id, sum(share * label) AS prediction FROM nb GROUP BY prob
 SELECT f.probe_id, CAST(nb.rank AS INTEGER) AS rank, f.y, pred.prediction, nb.reading_id AS neighbor_id,
        nb.label AS neighbor_y, nb.distance
 FROM first f LEFT JOIN nb USING (probe_id) LEFT JOIN pred USING (probe_id)"""
+
+SCORE_ACCURACY_SQL = KNN_CLASSIFICATION_SQL.replace(
+    "\nSELECT p.probe_id, pr.probability,", "\n, scored AS (SELECT p.probe_id, pr.probability,", 1
+) + """)
+SELECT CAST(count(*) AS BIGINT) AS rows, avg(CASE WHEN prediction = flag THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM scored WHERE flag IS NOT NULL AND prediction IS NOT NULL"""
+
+SCORE_R2_SQL = KNN_REGRESSION_SQL.replace(
+    "\nSELECT p.probe_id, pr.prediction, p.y", "\n, scored AS (SELECT p.probe_id, pr.prediction, p.y", 1
+) + """)
+SELECT CAST(count(*) AS BIGINT) AS rows,
+       CASE WHEN count(*) >= 2 AND var_pop(y) > 0 AND var_pop(prediction) > 0
+            THEN covar_pop(y, prediction) * covar_pop(y, prediction) / (var_pop(y) * var_pop(prediction)) END AS r2
+FROM scored WHERE y IS NOT NULL AND isfinite(y) AND prediction IS NOT NULL AND isfinite(prediction)"""
