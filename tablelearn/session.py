@@ -38,3 +38,32 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused sub-folder of the shared folder for one run's state."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers of a local-mode session.
+
+    Jobs that run Python inside tasks (``mapInPandas``, ``applyInPandas``)
+    need the package on the workers.  On a cluster it is installed on the
+    executors or passed with ``--py-files``; a local session started from any
+    working directory gets a zip of the package through ``addPyFile`` once.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED or not sc.master.startswith("local"):
+        return
+    import os
+    import zipfile
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="tablelearn-py-"), "tablelearn.zip")
+    with zipfile.ZipFile(out, "w") as zf:
+        for root, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(out)
+    _SHIPPED.add(id(sc))
