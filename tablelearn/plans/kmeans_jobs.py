@@ -98,8 +98,7 @@ def kmeans_inertia_history(spark: SparkSession, folder: str, k: int = K, seed: i
 def predict(spark: SparkSession, folder: str, scaler: ScalerModel, centroids) -> DataFrame:
     """shape_id and nearest centroid for valid shapes standardised with the model's statistics."""
     prep = prepare_shapes(spark, folder, scaler)
-    return prep.shapes.select("shape_id", F.expr(f"CAST({kmeans.nearest_sql(SHAPE_FEATURES, centroids)} AS INT)")
-                              .alias("cluster"))
+    return kmeans.nearest(prep.shapes, SHAPE_FEATURES, centroids, keep=["shape_id"])
 
 
 def kmeans_predict(spark: SparkSession, folder: str, k: int = K, seed: int = SEED) -> DataFrame:
