@@ -200,3 +200,20 @@ def kmeans_resume_after_stop(spark: SparkSession, folder: str, stop_after: int =
     else:
         model = first
     return model.history_frame(spark)
+
+
+def shape_neighbors(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The k nearest valid shapes of every valid shape (Euclidean, standardised; itself included).
+
+    One row per (shape_id, rank): neighbor_id and distance, ordered by
+    distance then neighbor_id.  Uses the exact pivot-partitioned join, so
+    no shape is compared with every other.
+    """
+    from tablelearn.operators.neighbors import knn_join
+
+    prep = _prepared(spark, folder)
+    s = prep.shapes.select("shape_id", *SHAPE_FEATURES)
+    train = s.withColumnRenamed("shape_id", "neighbor_id")
+    nb = knn_join(train, s, SHAPE_FEATURES, k, 2.0, train_id="neighbor_id", query_id="shape_id",
+                  train_rows=prep.scaler.rows)
+    return nb.select("shape_id", "rank", "neighbor_id", "distance")

@@ -50,3 +50,13 @@ FROM c LEFT JOIN m USING (cluster)"""
 
 KMEANS_INERTIA_SQL = f"""WITH {SHAPES_CTE}
 SELECT CAST(count(*) AS BIGINT) AS rows, coalesce(sum(distance), 0.0) AS inertia FROM r WHERE rk = 1"""
+
+SHAPE_NEIGHBORS_SQL = f"""WITH {SHAPES_CTE[: SHAPES_CTE.index("), c AS (")]}
+), nd AS (
+  SELECT a.shape_id, b.shape_id AS neighbor_id,
+         sqrt({" + ".join(f"(a.f{i} - b.f{i}) * (a.f{i} - b.f{i})" for i in _DIMS)}) AS distance
+  FROM z a, z b
+), rk AS (
+  SELECT *, row_number() OVER (PARTITION BY shape_id ORDER BY distance, neighbor_id) AS rank FROM nd
+)
+SELECT shape_id, CAST(rank AS INTEGER) AS rank, neighbor_id, distance FROM rk WHERE rank <= 5"""

@@ -98,3 +98,9 @@ def test_clustering_job_laws(spark, sf0001):
     summ = kj.kmeans_summary(spark, sf0001, k=8).toPandas()
     assert summ["size"].sum() == len(out)
     assert 0 <= summ.silhouette.iloc[0] <= 1
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_shape_neighbors_match_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(kj.shape_neighbors(spark, folder), run_sql(folder, ks.SHAPE_NEIGHBORS_SQL), rel=1e-9, abs_=1e-9)

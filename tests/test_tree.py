@@ -235,3 +235,12 @@ def test_csv_source_matches_line_parser(spark, request, which):
     assert got == expect
     q = tj.csv_quarantine(spark, folder).count()
     assert q > 0
+
+
+def test_level_join_routing_equals_path_case(spark, sf0001, monkeypatch):
+    model = tj.fit_sessions(spark, sf0001, max_depth=3)
+    current = tj.current_versions(tj.tables.visits(spark, sf0001), with_versions=False)
+    a = tree.predict(model, current, keep=["visit_id"]).toPandas().sort_values("visit_id").reset_index(drop=True)
+    monkeypatch.setattr(tree, "PATH_CASE_MAX_LEAVES", 1)
+    b = tree.predict(model, current, keep=["visit_id"]).toPandas().sort_values("visit_id").reset_index(drop=True)
+    assert a.equals(b)
