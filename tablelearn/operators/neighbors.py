@@ -135,20 +135,26 @@ def knn_join(
     pivots: int | None = None,
     seed: int = 17,
     train_rows: int | None = None,
+    prebuilt: tuple | None = None,
 ) -> DataFrame:
     """Exact k nearest training rows of every query row.
 
     ``train`` and ``query`` hold the same (already standardised, finite)
     feature columns.  Returns (query_id, rank, train_id, distance, *carry),
     rank 1..k ordered by (distance, train_id).  Repeated training rows each
-    count, and a query row may be its own neighbour.
+    count, and a query row may be its own neighbour.  ``prebuilt`` is an
+    (index, assigned) pair from :func:`build_index`, reused across calls that
+    share the training rows (for example the micro-batches of a stream).
     """
     if k < 1:
         raise ValueError(f"k must be >= 1, got {k}")
     rows = train.count() if train_rows is None else train_rows
     if k > rows:
         raise ValueError(f"k={k} exceeds the {rows} training rows")
-    index, assigned = build_index(train, features, train_id, p, pivots, seed, rows)
+    if prebuilt is None:
+        index, assigned = build_index(train, features, train_id, p, pivots, seed, rows)
+    else:
+        index, assigned = prebuilt
     t = assigned.select(
         F.col(train_id).alias("_tid"),
         F.col("_pid"),

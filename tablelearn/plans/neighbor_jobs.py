@@ -25,12 +25,16 @@ from tablelearn.operators.neighbors import (
 from tablelearn.plans.prepare import FEATURES, Prepared, prepare_readings
 
 
-def neighbors(prep: Prepared, k: int, p: float, label: str) -> DataFrame:
+def neighbor_train(prep: Prepared, label: str) -> DataFrame:
+    return prep.train.select("reading_id", *FEATURES, F.col(label).alias(f"neighbor_{label}"))
+
+
+def neighbors(prep: Prepared, k: int, p: float, label: str, prebuilt=None, queries: DataFrame | None = None
+              ) -> DataFrame:
     """(probe_id, rank, reading_id, distance, neighbor_y|neighbor_flag) for valid probes."""
-    train = prep.train.select("reading_id", *FEATURES, F.col(label).alias(f"neighbor_{label}"))
     return knn_join(
-        train,
-        prep.valid_probes,
+        neighbor_train(prep, label),
+        prep.valid_probes if queries is None else queries,
         FEATURES,
         k,
         p,
@@ -38,6 +42,7 @@ def neighbors(prep: Prepared, k: int, p: float, label: str) -> DataFrame:
         query_id="probe_id",
         carry=[f"neighbor_{label}"],
         train_rows=prep.rows,
+        prebuilt=prebuilt,
     )
 
 
