@@ -18,6 +18,11 @@ smaller training id) are exact.  The candidate join is an equi-join on the
 cell id (AQE splits a dense cell), and the per-query top-k is a
 ``row_number() <= k`` window, which Spark pre-limits on the map side.
 The metric is any Minkowski distance with p >= 1, all of which are metrics.
+
+Distances to all pivots (one row against hundreds of pivots) and each
+query's bound and cell list are computed as NumPy blocks inside the tasks
+(``mapInPandas``); the candidate join, the exact distance of each surviving
+pair and the top-k stay in Spark SQL.
 """
 
 from __future__ import annotations
@@ -27,10 +32,15 @@ import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablelearn.functions.vectors import expr, minkowski_sql, num
+from tablelearn.session import ship_package
 
 log = logging.getLogger(__name__)
 
@@ -50,23 +60,71 @@ class PivotIndex:
     counts: tuple[int, ...]
     radii: tuple[float, ...]
     p: float
+    rings: tuple[tuple[float, ...], ...] = ()  # per cell, sorted inner ring boundaries on d(row, pivot)
 
 
 def default_pivot_count(rows: int) -> int:
-    """About 256 rows per cell, between 1 and 256 pivots."""
-    return max(1, min(256, rows // 256))
-
-
-def _pivot_distances_sql(features: Sequence[str], pivots, p: float) -> list[str]:
-    return [minkowski_sql(list(features), list(pv), p) for pv in pivots]
+    """About 256 rows per cell, between 1 and 1024 pivots."""
+    return max(1, min(1024, rows // 256))
+
+
+def _pivot_distances(X, P, p: float):
+    """Minkowski distances of rows X (r x n) to pivots P (c x n)."""
+    acc = None
+    for i in range(X.shape[1]):
+        d = np.abs(X[:, i, None] - P[None, :, i])
+        if p == 1.0:
+            t = d
+        elif p == 2.0:
+            t = d * d
+        else:
+            t = d ** p
+        acc = t if acc is None else acc + t
+    if p == 1.0:
+        return acc
+    if p == 2.0:
+        return np.sqrt(acc)
+    return acc ** (1.0 / p)
+
+
+def _assign_cells(features, pivots, p):
+    """mapInPandas body: add the nearest pivot (_pid) and the distance to it (_dtp)."""
+    P = np.asarray(pivots, dtype=float)
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                pdf["_pid"] = np.zeros(0, dtype=np.int32)
+                pdf["_dtp"] = np.zeros(0)
+                yield pdf
+                continue
+            X = pdf[list(features)].to_numpy(dtype=float)
+            pid = np.zeros(len(X), dtype=np.int32)
+            dtp = np.zeros(len(X))
+            for lo in range(0, len(X), 4096):
+                D = _pivot_distances(X[lo:lo + 4096], P, p)
+                a = D.argmin(axis=1)
+                pid[lo:lo + 4096] = a
+                dtp[lo:lo + 4096] = D[np.arange(len(a)), a]
+            pdf["_pid"] = pid
+            pdf["_dtp"] = dtp
+            yield pdf
+
+    return run
+
+
+RINGS = 16
 
 
 def build_index(train: DataFrame, features: Sequence[str], id_col: str, p: float,
                 pivots: int | None = None, seed: int = 17, rows: int | None = None):
-    """Pick pivots, assign training rows to cells and collect cell statistics.
+    """Pick pivots, assign training rows to cells and rings, collect cell statistics.
 
-    Returns (index, assigned) where ``assigned`` is ``train`` plus ``_pid``
-    (cell) and ``_dtp`` (distance to the cell's pivot).
+    Returns (index, assigned) where ``assigned`` (persisted) is ``train`` plus
+    ``_pid`` (cell), ``_dtp`` (distance to the cell's pivot) and ``_ring``
+    (which of the cell's distance quantile bands the row falls in).  The
+    distances to all pivots are computed as one NumPy block per batch inside
+    the tasks; only pivots, counts, radii and ring boundaries reach the driver.
     """
     if rows is None:
         rows = train.count()
@@ -80,47 +138,106 @@ def build_index(train: DataFrame, features: Sequence[str], id_col: str, p: float
         .collect()
     )
     piv = tuple(dict.fromkeys(tuple(float(r[f]) for f in features) for r in picked))[:n_piv]
-    dists = _pivot_distances_sql(features, piv, p)
-    assigned = (
-        train.select("*", expr(f"array({', '.join(dists)}) AS _pd"))
-        .select("*", expr("array_min(_pd) AS _dtp"))
-        .select(*[F.col(c) for c in train.columns], expr("CAST(coalesce(array_position(_pd, _dtp) - 1, 0) AS INT) AS _pid"), "_dtp")
-    )
+    spark = train.sparkSession
+    ship_package(spark)
+    schema = T.StructType(list(train.schema.fields) + [T.StructField("_pid", T.IntegerType()),
+                                                        T.StructField("_dtp", T.DoubleType())])
+    cells = train.mapInPandas(_assign_cells(list(features), piv, p), schema).persist(StorageLevel.MEMORY_AND_DISK)
+    probs = [i / RINGS for i in range(1, RINGS)]
     stats = {
-        r["_pid"]: (int(r["n"]), float(r["radius"]))
-        for r in assigned.groupBy("_pid").agg(F.count(F.lit(1)).alias("n"), F.max("_dtp").alias("radius")).collect()
+        r["_pid"]: (int(r["n"]), float(r["radius"]), tuple(sorted(set(float(b) for b in r["q"]))))
+        for r in cells.groupBy("_pid").agg(
+            F.count(F.lit(1)).alias("n"), F.max("_dtp").alias("radius"),
+            F.percentile_approx("_dtp", probs, 1000).alias("q"),
+        ).collect()
     }
-    counts = tuple(stats.get(j, (0, 0.0))[0] for j in range(len(piv)))
-    radii = tuple(stats.get(j, (0, 0.0))[1] for j in range(len(piv)))
-    return PivotIndex(piv, counts, radii, p), assigned
-
-
-def _lit_array(values, cast: str) -> str:
-    return f"CAST(array({', '.join(num(v) if cast == 'DOUBLE' else str(int(v)) for v in values)}) AS ARRAY<{cast}>)"
+    counts = tuple(stats.get(j, (0, 0.0, ()))[0] for j in range(len(piv)))
+    radii = tuple(stats.get(j, (0, 0.0, ()))[1] for j in range(len(piv)))
+    rings = tuple(stats.get(j, (0, 0.0, ()))[2] for j in range(len(piv)))
+    bounds = spark.createDataFrame([(j, list(b)) for j, b in enumerate(rings)], "_bp int, _bounds array<double>")
+    assigned = (
+        cells.join(F.broadcast(bounds), cells["_pid"] == bounds["_bp"])
+        .withColumn("_ring", F.size(F.filter("_bounds", lambda b: b <= F.col("_dtp"))).cast("int"))
+        .drop("_bp", "_bounds")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    assigned.count()
+    cells.unpersist()
+    return PivotIndex(piv, counts, radii, p, rings), assigned
 
 
-def _theta_sql(index: PivotIndex, k: int) -> str:
-    """Upper bound on the k-th neighbour distance from whole cells (over the array _d).
+def _select_cells(qid, features, index: PivotIndex, probe_rows: int, with_theta: bool):
+    """mapInPandas body: per query, the (cell, ring) keys to search with d(q, pivot).
 
-    Cells are taken in order of d(q, pivot) + radius until they hold k rows;
-    the bound is the last cell's d + radius.
+    Without ``_theta``: the nearest cells by d(q, pivot) until they hold
+    ``probe_rows`` rows (all their rings).  With ``_theta`` (an upper bound on
+    the query's k-th neighbour distance): every ring of every cell whose
+    distance band can hold a row within theta, |d(row, p) - d(q, p)| <= theta.
     """
-    radii = _lit_array(index.radii, "DOUBLE")
-    counts = _lit_array(index.counts, "BIGINT")
-    items = f"zip_with(zip_with(_d, {radii}, (d, r) -> d + r), {counts}, (ub, n) -> named_struct('ub', ub, 'n', n))"
-    return (
-        f"aggregate(array_sort(filter({items}, x -> x.n > 0)), "
-        "named_struct('acc', CAST(0 AS BIGINT), 'theta', CAST(NULL AS DOUBLE)), "
-        f"(acc, x) -> IF(acc.acc >= {int(k)}, acc, named_struct('acc', acc.acc + x.n, 'theta', x.ub))).theta"
-    )
-
-
-def _with_pivot_distances(query: DataFrame, query_id: str, features: Sequence[str], index: PivotIndex):
-    """Query rows plus ``_d``, the array of distances to every pivot."""
-    qf = [f"_q_{f}" for f in features]
-    q0 = query.select(F.col(query_id).alias("_qid"), *[F.col(f).alias(f"_q_{f}") for f in features])
-    dists = _pivot_distances_sql(qf, index.pivots, index.p)
-    return qf, q0.select("*", expr(f"array({', '.join(dists)}) AS _d"))
+    P = np.asarray(index.pivots, dtype=float)
+    counts = np.asarray(index.counts, dtype=np.int64)
+    radii = np.asarray(index.radii, dtype=float)
+    used = counts > 0
+    # Ring r of a cell spans [lo_r, hi_r] with lo_0 = 0 and hi_last = radius.
+    lows = [np.concatenate([[0.0], np.asarray(b, dtype=float)]) for b in index.rings]
+    highs = [np.concatenate([np.asarray(b, dtype=float), [radii[j]]]) for j, b in enumerate(index.rings)]
+    all_rings = [np.arange(len(lows[j]), dtype=np.int32) for j in range(len(lows))]
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            X = pdf[list(features)].to_numpy(dtype=float)
+            D = _pivot_distances(X, P, index.p)
+            ids = pdf[qid].to_numpy()
+            thetas = pdf["_theta"].to_numpy(dtype=float) if with_theta else None
+            oq, oc, orr, od, ot = [], [], [], [], []
+            for r in range(len(X)):
+                d = D[r]
+                if with_theta:
+                    th = thetas[r] * (1.0 + _REL_SLACK) + _ABS_SLACK
+                    cand = np.nonzero(used & (d - radii <= th))[0]
+                    for c in cand:
+                        keep = all_rings[c][(highs[c] >= d[c] - th) & (lows[c] <= d[c] + th)]
+                        if len(keep):
+                            oq.append(np.repeat(ids[r], len(keep)))
+                            oc.append(np.full(len(keep), c, dtype=np.int32))
+                            orr.append(keep)
+                            od.append(np.full(len(keep), d[c]))
+                            ot.append(np.full(len(keep), th))
+                else:
+                    order = np.argsort(np.where(used, d, np.inf), kind="stable")
+                    cum = np.cumsum(counts[order])
+                    cells = order[: int(np.searchsorted(cum, probe_rows)) + 1]
+                    cells = cells[used[cells]]
+                    for c in cells:
+                        oq.append(np.repeat(ids[r], len(all_rings[c])))
+                        oc.append(np.full(len(all_rings[c]), c, dtype=np.int32))
+                        orr.append(all_rings[c])
+                        od.append(np.full(len(all_rings[c]), d[c]))
+                        ot.append(np.full(len(all_rings[c]), np.inf))
+            if not oq:
+                continue
+            yield pd.DataFrame({"_qid": np.concatenate(oq), "_pid": np.concatenate(oc), "_ring": np.concatenate(orr),
+                                "_dqp": np.concatenate(od), "_theta": np.concatenate(ot)})
+
+    return run
+
+
+def _query_cells(query: DataFrame, query_id: str, features, index: PivotIndex, probe_rows: int = 0,
+                 theta: DataFrame | None = None) -> DataFrame:
+    """(_qid, _pid, _ring, _dqp, _theta, _q_<feature>...) rows: what each query searches."""
+    ship_package(query.sparkSession)
+    src = query.select(F.col(query_id).alias("_q"), *[F.col(f).cast("double").alias(f) for f in features])
+    if theta is not None:
+        src = src.join(theta.select(F.col("_qid").alias("_q"), "_theta"), "_q")
+    else:
+        src = src.withColumn("_theta", F.lit(None).cast("double"))
+    qtype = dict(query.dtypes)[query_id]
+    schema = f"_qid {qtype}, _pid int, _ring int, _dqp double, _theta double"
+    cells = src.mapInPandas(_select_cells("_q", list(features), index, probe_rows, theta is not None), schema)
+    qf = query.select(F.col(query_id).alias("_qid"), *[F.col(f).cast("double").alias(f"_q_{f}") for f in features])
+    return cells.join(qf, "_qid")
 
 
 def knn_join(
@@ -158,33 +275,24 @@ def knn_join(
     t = assigned.select(
         F.col(train_id).alias("_tid"),
         F.col("_pid"),
+        F.col("_ring"),
         F.col("_dtp"),
         *[F.col(f).alias(f"_t_{f}") for f in features],
         *[F.col(c) for c in carry],
     )
-    qf, qd = _with_pivot_distances(query, query_id, features, index)
-    rel, ab = num(1.0 + _REL_SLACK), num(_ABS_SLACK)
-    radii = _lit_array(index.radii, "DOUBLE")
-    counts = _lit_array(index.counts, "BIGINT")
-    # Positions in this array are cell ids, so empty cells stay in it as nulls.
-    cells = (
-        f"zip_with(zip_with(_d, {radii}, (d, r) -> named_struct('dqp', d, 'lb', d - r)), {counts}, "
-        "(c, n) -> named_struct('dqp', c.dqp, 'lb', c.lb, 'n', n))"
-    )
-    qc = (
-        qd.select("_qid", *qf, "_d", expr(f"{_theta_sql(index, k)} * {rel} + {ab} AS _theta"))
-        .select(
-            "_qid", *qf, "_theta",
-            expr(
-                f"posexplode(transform({cells}, c -> IF(c.n > 0 AND c.lb <= _theta, c.dqp, CAST(NULL AS DOUBLE)))) "
-                "AS (_pid, _dqp)"
-            ),
-        )
-        .where("_dqp IS NOT NULL")
-    )
+    qf = [f"_q_{f}" for f in features]
     dist = minkowski_sql(qf, [f"_t_{f}" for f in features], p)
+    # Phase 1: the k-th distance among the rows of each query's nearest cells
+    # is a true upper bound on its k-th neighbour distance.
+    near = _query_cells(query, query_id, features, index, probe_rows=k)
+    first = near.join(t, ["_pid", "_ring"]).select("_qid", expr(f"{dist} AS _d"))
+    wk = Window.partitionBy("_qid").orderBy("_d")
+    theta = first.withColumn("_r", F.row_number().over(wk)).where(F.col("_r") <= k).groupBy("_qid").agg(
+        F.max("_d").alias("_theta"))
+    # Phase 2: every row that can lie within the bound, by cell and ring.
+    qc = _query_cells(query, query_id, features, index, theta=theta)
     cand = (
-        qc.join(t, "_pid")
+        qc.join(t, ["_pid", "_ring"])
         .where(expr("abs(_dtp - _dqp) <= _theta"))
         .select("_qid", "_tid", expr(f"{dist} AS distance"), "_theta", *carry)
         .where(expr("distance <= _theta"))
@@ -252,11 +360,11 @@ def approximate_knn(
 ) -> DataFrame:
     """Approximate k nearest neighbours: search only the cells nearest the query.
 
-    Each query scans its nearest cells until they hold ``probe_factor * k``
-    rows; no bound is computed and no far cell is touched, so the work per
-    query is bounded whatever the training size.  Distances are exact for the
-    returned pairs.  Every query gets k rows as long as the training set has
-    k rows.
+    Each query scans its nearest cells (by distance to their pivots) until
+    they hold ``probe_factor * k`` rows; no bound is computed and no far cell
+    is touched, so the work per query is bounded whatever the training size.
+    Distances are exact for the returned pairs, and every query gets k rows as
+    long as the training set has k rows.
     """
     rows = train.count()
     if k > rows:
@@ -265,25 +373,11 @@ def approximate_knn(
         pivots = max(1, min(1024, rows // max(64, 4 * k)))
     index, assigned = build_index(train, features, train_id, p, pivots, seed, rows)
     t = assigned.select(
-        F.col(train_id).alias("_tid"), "_pid", *[F.col(f).alias(f"_t_{f}") for f in features], *carry
-    )
-    qf, qd = _with_pivot_distances(query, query_id, features, index)
-    need = probe_factor * k
-    counts = _lit_array(index.counts, "BIGINT")
-    ids = _lit_array(range(len(index.pivots)), "INT")
-    items = (
-        f"filter(zip_with(zip_with(_d, {counts}, (d, n) -> named_struct('d', d, 'n', n)), {ids}, "
-        "(c, j) -> named_struct('d', c.d, 'pid', j, 'n', c.n)), c -> c.n > 0)"
+        F.col(train_id).alias("_tid"), "_pid", "_ring", *[F.col(f).alias(f"_t_{f}") for f in features], *carry
     )
-    chosen = (
-        f"aggregate(array_sort({items}), "
-        "named_struct('acc', CAST(0 AS BIGINT), 'cells', CAST(array() AS ARRAY<INT>)), "
-        f"(acc, x) -> IF(acc.acc >= {int(need)}, acc, "
-        "named_struct('acc', acc.acc + x.n, 'cells', array_append(acc.cells, x.pid)))).cells"
-    )
-    qc = qd.select("_qid", *qf, expr(f"explode({chosen}) AS _pid"))
-    dist = minkowski_sql(qf, [f"_t_{f}" for f in features], p)
-    cand = qc.join(t, "_pid").select("_qid", "_tid", expr(f"{dist} AS distance"), *carry)
+    qc = _query_cells(query, query_id, features, index, probe_rows=probe_factor * k)
+    dist = minkowski_sql([f"_q_{f}" for f in features], [f"_t_{f}" for f in features], p)
+    cand = qc.join(t, ["_pid", "_ring"]).select("_qid", "_tid", expr(f"{dist} AS distance"), *carry)
     w = Window.partitionBy("_qid").orderBy(F.col("distance"), F.col("_tid"))
     ranked = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(k))
     return ranked.select(
