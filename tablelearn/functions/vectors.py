@@ -168,8 +168,11 @@ def kernel_local(a, b, name="linear", gamma=0.1, degree=3, offset=0.0):
     if name == "linear":
         return a @ b.T
     if name == "rbf":
-        diff = a[:, None, :] - b[None, :, :]
-        return np.exp(-float(gamma) * np.sqrt((diff * diff).sum(-1)))
+        acc = np.zeros((a.shape[0], b.shape[0]))
+        for i in range(a.shape[1]):
+            d = a[:, i, None] - b[None, :, i]
+            acc += d * d
+        return np.exp(-float(gamma) * np.sqrt(acc))
     return (float(offset) + a @ b.T) ** float(degree)
 
 
