@@ -354,7 +354,7 @@ def approximate_knn(
     train_id: str = "id",
     query_id: str = "qid",
     carry: Sequence[str] = (),
-    probe_factor: int = 4,
+    probe_factor: int = 40,
     pivots: int | None = None,
     seed: int = 17,
 ) -> DataFrame:

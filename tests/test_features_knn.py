@@ -1,5 +1,7 @@
 import math
 
+import numpy as np
+
 import pytest
 
 from conftest import run_sql
@@ -92,3 +94,18 @@ def test_knn_invariant_to_partitioning(spark, sf0001):
     for pid, v in zip(a.probe_id, a.prediction):
         if v is not None and not math.isnan(v):
             assert math.isclose(v, b[pid], rel_tol=1e-12)
+
+
+def test_approximate_knn_recall_and_true_distances(spark, sf001):
+    exact = nj.knn_join_query(spark, sf001, k=10, metric="euclidean")
+    approx = nj.knn_regress_approx(spark, sf001)
+    e = exact.toPandas()
+    a = approx.toPandas()
+    assert (a.groupby("probe_id").size() == 10).all()
+    kth = e.groupby("probe_id").distance.max()
+    # A returned neighbour counts as exact when it is no farther than the exact k-th distance.
+    hit = a.distance.to_numpy() <= kth.reindex(a.probe_id).to_numpy() + 1e-12
+    assert hit.mean() >= 0.9
+    pair = e.set_index(["probe_id", "reading_id"]).distance
+    common = a.set_index(["probe_id", "reading_id"]).distance.align(pair, join="inner")
+    assert np.allclose(common[0].to_numpy(), common[1].to_numpy(), rtol=1e-12)
