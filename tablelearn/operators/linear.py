@@ -1,4 +1,4 @@
-"""Linear (ridge) and logistic regression with the project's update rule.
+"""Linear (ridge) and logistic regression with a fixed gradient update rule.
 
 One gradient step from coefficients theta (term 0 is the intercept, x0 = 1):
 

@@ -2,7 +2,7 @@
 
 Valid shapes have exactly seven non-null, finite elements; the others are
 quarantined with a reason.  Each dimension is standardised with the valid
-rows' mean and population deviation.  Defaults follow the estimator's demo:
+rows' mean and population deviation.  Default settings:
 k=60, at most 200 iterations, tol 0.001, and a seeded uniform random start.
 
 The fit persists the standardised rows for its passes and releases them at

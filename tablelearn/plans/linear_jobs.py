@@ -1,6 +1,6 @@
 """Linear (ridge) and logistic regression jobs over readings (training) and probes.
 
-Defaults follow the estimators' demo settings: linear uses learning rate
+Default settings: linear uses learning rate
 0.0003 and L2 strength 10; logistic uses 0.01 and 1 (0.003 and 1 for the
 stochastic job).  Features are standardised with the training readings'
 statistics on both sides.  Fits bring back only coefficients and moment

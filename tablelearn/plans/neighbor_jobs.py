@@ -1,6 +1,6 @@
 """Nearest-neighbour jobs over readings (training) and probes (queries).
 
-Defaults follow the estimators' demo settings: regression uses k=10,
+Default settings: regression uses k=10,
 Minkowski p=3 and inverse-distance weights; classification uses k=8,
 Minkowski p=3 and exponential weights.  Every probe appears in the output;
 one with a null, NaN or infinite feature gets null predictions.

@@ -3,7 +3,7 @@
 Session trees use the columns referrer, location (text, compared exactly) and
 read_faq, pages_viewed (numbers; -1 is an ordinary value), with the label
 subscription as exact text (the text 'None' is a class).  The defaults follow
-the estimator's demo: gini, max_depth 5, min_samples_split 2 and
+these settings: gini, max_depth 5, min_samples_split 2 and
 min_samples_leaf 2.  The root-split jobs (candidates, scores, best split,
 partition) inspect the first decision of that tree.
 """
