@@ -15,6 +15,7 @@ from tablelearn.functions.vectors import resolve_metric
 from tablelearn.operators import metrics
 from tablelearn.operators.neighbors import (
     approximate_knn,
+    build_index,
     classify,
     knn_join,
     neighbor_shares,
@@ -72,21 +73,32 @@ def knn_weights_query(
 
 
 def knn_predictions(
-    prep: Prepared, k: int, p: float, weighting: str, label: str
+    prep: Prepared, k: int, p: float, weighting: str, label: str, index_cache: dict | None = None
 ) -> DataFrame:
-    """(probe_id, value): weighted mean of neighbour labels for valid probes."""
-    nb = neighbor_shares(neighbors(prep, k, p, label), "probe_id", weighting)
+    """(probe_id, value): weighted mean of neighbour labels for valid probes.
+
+    ``index_cache`` (a dict) keeps the pivot index per (label, p), so runs
+    that share training rows and distance build it once.
+    """
+    prebuilt = None
+    if index_cache is not None:
+        key = (label, float(p))
+        if key not in index_cache:
+            index_cache[key] = build_index(neighbor_train(prep, label), FEATURES, "reading_id", p, rows=prep.rows)
+        prebuilt = index_cache[key]
+    nb = neighbor_shares(neighbors(prep, k, p, label, prebuilt=prebuilt), "probe_id", weighting)
     return weighted_mean(nb, "probe_id", f"neighbor_{label}", "value")
 
 
 def knn_regression(
-    spark: SparkSession, folder: str, k: int = 10, metric: str = "minkowski", p: float = 3.0, weighting: str = "inverse"
+    spark: SparkSession, folder: str, k: int = 10, metric: str = "minkowski", p: float = 3.0, weighting: str = "inverse",
+    index_cache: dict | None = None,
 ) -> DataFrame:
     """probe_id, prediction (weighted mean neighbour y), y for every probe."""
     weighting = resolve_weighting(weighting)
     _, pv = resolve_metric(metric, p)
     prep = prepare_readings(spark, folder, "y")
-    pred = knn_predictions(prep, k, pv, weighting, "y")
+    pred = knn_predictions(prep, k, pv, weighting, "y", index_cache)
     return prep.probes.select("probe_id", "y").join(pred, "probe_id", "left").select(
         "probe_id", F.col("value").alias("prediction"), "y"
     )
@@ -97,13 +109,14 @@ def knn_regress_query(spark: SparkSession, folder: str, **kw) -> DataFrame:
 
 
 def knn_classification(
-    spark: SparkSession, folder: str, k: int = 8, metric: str = "minkowski", p: float = 3.0, weighting: str = "exponential"
+    spark: SparkSession, folder: str, k: int = 8, metric: str = "minkowski", p: float = 3.0, weighting: str = "exponential",
+    index_cache: dict | None = None,
 ) -> DataFrame:
     """probe_id, probability of flag 1, prediction (probability > 0.5) and flag."""
     weighting = resolve_weighting(weighting)
     _, pv = resolve_metric(metric, p)
     prep = prepare_readings(spark, folder, "flag")
-    prob = knn_predictions(prep, k, pv, weighting, "flag")
+    prob = knn_predictions(prep, k, pv, weighting, "flag", index_cache)
     out = prep.probes.select("probe_id", "flag").join(prob, "probe_id", "left")
     return out.select(
         "probe_id",
