@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.llm import language, mixing, packing, pii, simhash
+from tablelearn.llm import embedding_dedup, language, mixing, packing, pii, repeated_passages, simhash
 
 MIX_WEIGHTS = {
     "form": {"note": 0.1, "article": 0.6, "book": 0.3},
@@ -72,3 +72,14 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
     chosen = mixing.mix(docs, source_tree(), MIX_WEIGHTS, share=0.8, max_epochs=4)
     return chosen.select("doc_id", source_tree()["form"].alias("form"), "lang", "source", "copies")
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove words in passages of 35 words that occur more than once; kept words as a checksum."""
+    kept = repeated_passages.remove_repeated(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all embeddings by cosines of 0.9 or more and count each one's direct links."""
+    return embedding_dedup.near_duplicates(_table(spark, folder, "embeddings"))
