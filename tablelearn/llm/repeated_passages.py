@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.llm.batches import slices, utf8_rows
-from tablelearn.llm.rolling import prefix_sums, scrambled, sliding_minimum, window_hashes
+from tablelearn.llm.rolling import narrow, prefix_sums, ranges, runs, scrambled, sliding_minimum, widen, window_hashes
 from tablelearn.session import shared_dir, ship_package
 
 #: Bytes of text whose edges one shard counts.
@@ -45,26 +45,10 @@ def stretches(texts: list[bytes | None], window: int, kmer: int) -> tuple[np.nda
     text = np.repeat(np.arange(len(texts)), sizes)[: len(edges)]
     inside = np.arange(len(edges)) + window <= ends[text]
     edges, keys, text, place = edges[inside], keys[inside], text[inside], np.flatnonzero(inside)
-    new = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])))[: len(edges)])
-    counts = np.diff(np.append(new, len(edges)))
+    new, counts = runs(keys, text, window - kmer + 1)
     return keys[new], text[new], place[new] - (ends - sizes)[text[new]], counts, edges
 
 
-def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The numbers start, start + 1, ... of every range, one after the other."""
-    return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
-
-
-def _pack48(x: np.ndarray) -> bytes:
-    return x.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
-
-
-def _unpack48(data: bytes) -> np.ndarray:
-    out = np.zeros((len(data) // 6, 8), np.uint8)
-    out[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
-    return out.view(np.uint64).reshape(-1)
-
-
 def repeated_spans(docs: DataFrame, window: int = 35, kmer: int = 10) -> DataFrame:
     """Word spans (row_key, start, end) of ``docs`` (row_key, text) that repeated windows cover; spans may touch or overlap.
 
@@ -76,7 +60,7 @@ def repeated_spans(docs: DataFrame, window: int = 35, kmer: int = 10) -> DataFra
     shards = max(256, size // SHARD_BYTES)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", 16 << 20):
+        for part in slices(batches, "text", 8 << 20):
             row_keys = part["row_key"].to_numpy()
             keys, text, place, counts, edges = stretches(utf8_rows(part["text"]), window, kmer)
             if not len(keys):
@@ -98,7 +82,7 @@ def repeated_spans(docs: DataFrame, window: int = 35, kmer: int = 10) -> DataFra
                     int(shard[s]),
                     keys[own].tobytes(),
                     counts[own].astype(np.uint16).tobytes(),
-                    _pack48(edges[_ranges(begin[own], counts[own])]),
+                    narrow(edges[ranges(begin[own], counts[own])], 6),
                     copies[a:b].astype(np.uint32).tobytes(),
                     row_keys[text[all_places]].tobytes(),
                     place[all_places].astype(np.uint32).tobytes(),
@@ -111,20 +95,21 @@ def repeated_spans(docs: DataFrame, window: int = 35, kmer: int = 10) -> DataFra
 
     def count(table: pa.Table) -> pa.Table:
         joined = [b"".join(c.to_pylist()) for c in table.columns[1:]]
+        hashes = np.concatenate([widen(x, 6) for x in table["edges"].to_pylist()])
         keys, counts = np.frombuffer(joined[0], np.uint64), np.frombuffer(joined[1], np.uint16).astype(np.int64)
         copies = np.frombuffer(joined[3], np.uint32).astype(np.int64)
         row_key, place = np.frombuffer(joined[4], np.int64), np.frombuffer(joined[5], np.uint32).astype(np.int64)
-        edges = scrambled(_unpack48(joined[2]) + np.repeat(scrambled(keys), counts))
+        edges = scrambled(hashes + np.repeat(scrambled(keys), counts))
         _, which = np.unique(edges, return_inverse=True)
         repeated = np.bincount(which, np.repeat(copies, counts))[which] > 1
         # runs of repeated edges within a stretch, then one span for each place of the stretch
         stretch = np.repeat(np.arange(len(counts)), counts)
-        offset = _ranges(np.zeros(len(counts), np.int64), counts)
+        offset = ranges(np.zeros(len(counts), np.int64), counts)
         opens = repeated & (np.concatenate(([True], ~repeated[:-1])) | (offset == 0))
         closes = repeated & (np.concatenate((~repeated[1:], [True])) | (offset == counts[stretch] - 1))
-        runs = stretch[opens]
-        times = copies[runs]
-        at = _ranges((np.cumsum(copies) - copies)[runs], times)
+        owner = stretch[opens]
+        times = copies[owner]
+        at = ranges((np.cumsum(copies) - copies)[owner], times)
         start = place[at] + np.repeat(offset[opens], times)
         end = place[at] + np.repeat(offset[closes], times) + window
         return pa.table({"row_key": row_key[at], "start": start, "end": end})
@@ -155,7 +140,7 @@ def remove_repeated(docs: DataFrame, window: int = 35, kmer: int = 10) -> DataFr
     )
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", 8 << 20):
+        for part in slices(batches, "text", 4 << 20):
             n_words, n_removed, kept = [], [], []
             for text, starts, ends in zip(utf8_rows(part["text"]), part["starts"], part["ends"], strict=True):
                 words = text.split() if text else []

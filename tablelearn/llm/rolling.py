@@ -50,3 +50,31 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
         have *= 2
     rest = width - have
     return np.minimum(values[:-rest], values[rest:]) if rest else values
+
+
+def runs(keys: np.ndarray, owner: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and lengths of the runs of equal (key, owner), none longer than ``longest``."""
+    if not len(keys):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    starts = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1]))))
+    counts = np.diff(np.append(starts, len(keys)))
+    parts = -(-counts // longest)
+    cut = np.repeat(starts, parts) + longest * ranges(np.zeros(len(parts), np.int64), parts)
+    return cut, np.diff(np.append(cut, len(keys)))
+
+
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers start, start + 1, ... of every range, one after the other."""
+    return np.arange(counts.sum()) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
+
+
+def narrow(x: np.ndarray, size: int) -> bytes:
+    """The ``size`` low bytes of 64-bit numbers, one byte position after the other, which compresses well."""
+    return np.ascontiguousarray(x).view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes()
+
+
+def widen(data: bytes, size: int) -> np.ndarray:
+    """Undo ``narrow``; the high bytes are 0."""
+    out = np.zeros((len(data) // size, 8), np.uint8)
+    out[:, :size] = np.frombuffer(data, np.uint8).reshape(size, -1).T
+    return out.view(np.uint64).reshape(-1)
