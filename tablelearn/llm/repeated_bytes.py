@@ -20,17 +20,18 @@ from pyspark.sql import functions as F
 
 from tablelearn.llm.batches import slices, utf8_rows
 from tablelearn.llm.rolling import narrow, prefix_sums, ranges, runs, scrambled, sliding_minimum, widen, window_hashes
+from tablelearn.llm.storage import stored
 from tablelearn.llm.suffix_array import suffix_array
-from tablelearn.session import shared_dir, ship_package
+from tablelearn.session import ship_package
 
 KMER = 20
 #: Bytes of text whose stretches one shard compares by hash.
 SHARD_BYTES = 16 << 20
 #: Stretches in one suffix array, and the most that may share a k-mer there.
-SUFFIX_STRETCHES, CROWD = 4000, 1000
+SUFFIX_STRETCHES, CROWD = 8000, 1000
 
 _BYTES = scrambled(np.arange(1, 257, dtype=np.uint64))
-_SENT = {"keys": 6, "contexts": 6, "docs": 8, "places": 5, "counts": 1}
+_SENT = {"keys": 5, "contexts": 5, "docs": 8, "places": 5, "counts": 1}
 _SETTLED = {"span_docs": 8, "span_starts": 5, "span_ends": 5}
 
 
@@ -134,23 +135,63 @@ def compare_stretches(docs: DataFrame, window: int) -> DataFrame:
     return packed.groupBy("shard").applyInArrow(settle, "doc_id long, start long, end long, key long, crowded boolean")
 
 
-def repeated_windows(texts: list[bytes], docs: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """(text, start) of every window of ``texts`` that also starts in a text of a smaller document, by one suffix array."""
+def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts one after the other, each ended by 1 and their bytes raised by 2, with each one's start and length."""
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    joined = np.frombuffer(b"\0".join([*texts, b""]), np.uint8).astype(np.int64) + 2
     starts = np.cumsum(sizes + 1) - (sizes + 1)
+    joined = np.frombuffer(b"\0".join([*texts, b""]), np.uint8).astype(np.int64) + 2
     joined[starts + sizes] = 1
-    order = suffix_array(np.append(joined, 0))[1:]
+    return joined, starts, sizes
+
+
+def _least(values: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """The smallest value of each group, for groups numbered from 0."""
+    order = np.argsort(group, kind="stable")
+    return np.minimum.reduceat(values[order], np.searchsorted(group[order], np.arange(group.max() + 1)))
+
+
+def repeated_windows(texts: list[bytes], docs: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """(text, start) of every window of ``texts`` that also starts in a text of a smaller document.
+
+    Texts are first cut down to the part in which the hash of a window occurs in
+    several documents, and equal parts are taken once.  One suffix array of these
+    parts then brings equal windows next to each other.
+    """
+    none = np.zeros(0, np.int64)
+    joined, starts, sizes = _joined(texts)
     owner = np.repeat(np.arange(len(texts)), sizes + 1)
+    hashes = window_hashes(prefix_sums(_BYTES[joined - 1 & 255]), window)
+    inside = np.flatnonzero(np.arange(len(hashes)) + window <= (starts + sizes)[owner[: len(hashes)]])
+    if not len(inside):
+        return none, none
+    _, same = np.unique(hashes[inside], return_inverse=True)
+    doc = docs[owner[inside]]
+    shared = inside[(_least(doc, same) != -_least(-doc, same))[same]]
+    if not len(shared):
+        return none, none
+    whose, first = np.unique(owner[shared], return_index=True)
+    begin = shared[first] - starts[whose]
+    end = shared[np.append(first[1:], len(shared)) - 1] - starts[whose] + window
+    number: dict[bytes, int] = {}
+    part = np.array([number.setdefault(texts[i][s:e], len(number)) for i, s, e in zip(whose, begin, end, strict=True)])
+    least = _least(docs[whose], part)
+
+    joined, starts, sizes = _joined(list(number))
+    owner = np.repeat(np.arange(len(sizes)), sizes + 1)
+    order = suffix_array(np.append(joined, 0))[1:]
     order = order[order + window <= (starts + sizes)[owner[order]]]
-    if not len(order):
-        return order, order
     views = np.lib.stride_tricks.sliding_window_view(joined.astype(np.uint16), window)
-    other = np.concatenate([[True], *(np.any(views[order[i + 1 : i + 8193]] != views[order[i : i + 8192][: len(order) - i - 1]], axis=1) for i in range(0, len(order) - 1, 8192))])
-    first = np.flatnonzero(other)
-    doc = docs[owner[order]]
-    later = doc > np.minimum.reduceat(doc, first)[np.cumsum(other) - 1]
-    return owner[order[later]], order[later] - starts[owner[order[later]]]
+    new = np.ones(len(order), bool)
+    for i in range(1, len(order), 8192):
+        new[i : i + 8192] = (views[order[i : i + 8192]] != views[order[i - 1 : i + 8191][: len(order) - i]]).any(axis=1)
+    earliest = np.empty(len(joined), np.int64)
+    earliest[order] = np.minimum.reduceat(least[owner[order]], np.flatnonzero(new))[np.cumsum(new) - 1]
+
+    counts = end - begin - window + 1
+    text = np.repeat(np.arange(len(whose)), counts)
+    offset = ranges(np.zeros(len(whose), np.int64), counts)
+    later = docs[whose[text]] > earliest[starts[part[text]] + offset]
+    return whose[text[later]], (begin[text] + offset)[later]
 
 
 def repeated_spans(docs: DataFrame, packed: DataFrame, window: int) -> DataFrame:
@@ -158,7 +199,7 @@ def repeated_spans(docs: DataFrame, packed: DataFrame, window: int) -> DataFrame
 
     ``packed`` has the same texts compressed, from which the bytes to compare are cut.
     """
-    compared = compare_stretches(docs, window).checkpoint()
+    compared = stored(compare_stretches(docs, window))
     settled = compared.where("key is null").select("doc_id", "start", "end")
     asked = compared.where("key is not null")
     shards = max(64, asked.count() // SUFFIX_STRETCHES)
@@ -191,7 +232,7 @@ def repeated_spans(docs: DataFrame, packed: DataFrame, window: int) -> DataFrame
             yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start), pa.array(digests, pa.binary())], ["doc_id", "start", "digest"])
 
     schema = "doc_id long, key long, start long, crowded boolean, part binary"
-    parts = packed.join(wanted, "doc_id").mapInArrow(cut, schema).checkpoint()
+    parts = stored(packed.join(wanted, "doc_id").mapInArrow(cut, schema))
     shard = F.pmod("key", F.lit(shards)).alias("shard")
     sorted_ = parts.where("not crowded").groupBy(shard).applyInArrow(sort, "doc_id long, start long, end long")
     # a k-mer in very many surroundings would fill a suffix array of its own: its windows are aggregated one by one
@@ -231,7 +272,6 @@ def remove_repeated(docs: DataFrame, window: int = 50) -> DataFrame:
     others.  Rows that repeat a doc_id are one document: they lose nothing to
     each other, and what any of them loses all lose at the same places.
     """
-    shared_dir(docs.sparkSession)
     ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     packed = packed_texts(texts)
