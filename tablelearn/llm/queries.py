@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.llm import embedding_dedup, language, mixing, packing, pii, repeated_bytes, repeated_passages, simhash
+from tablelearn.llm import embedding_dedup, language, mixing, packing, pii, quality, repeated_bytes, repeated_passages, simhash
 
 MIX_WEIGHTS = {
     "form": {"note": 0.1, "article": 0.6, "book": 0.3},
@@ -89,3 +89,9 @@ def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Remove bytes in strings of 50 that an earlier document has; kept bytes as a checksum."""
     kept = repeated_bytes.remove_repeated(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell documents that read like those labelled good from the rest."""
+    labels = _table(spark, folder, "labels")
+    return quality.classify(_table(spark, folder, "documents"), labels.where("quality = 1"))

@@ -27,8 +27,8 @@ from tablelearn.session import ship_package
 KMER = 20
 #: Bytes of text whose stretches one shard compares by hash.
 SHARD_BYTES = 16 << 20
-#: Stretches in one suffix array, and the most that may share a k-mer there.
-SUFFIX_STRETCHES, CROWD = 8000, 1000
+#: Stretches in one suffix array, and the most sharing a k-mer that a task's memory holds there.
+SUFFIX_STRETCHES, CROWD = 8000, 20_000
 
 _BYTES = scrambled(np.arange(1, 257, dtype=np.uint64))
 _SENT = {"keys": 5, "contexts": 5, "docs": 8, "places": 5, "counts": 1}
@@ -84,7 +84,7 @@ def compare_stretches(docs: DataFrame, window: int) -> DataFrame:
     fields = ["shard", *_SENT, *_SETTLED]
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", 4 << 20):
+        for part in slices(batches, "text", 2 << 20):
             ids = part["doc_id"].to_numpy(zero_copy_only=False)
             keys, whole, text, place, counts = stretches([t or b"" for t in utf8_rows(part["text"])], window)
             owner = ids[text]
