@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import islice
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,51 +18,63 @@ from pyspark.sql import functions as F
 from tablelearn.llm.batches import slices, utf8_rows
 from tablelearn.session import shared_dir, ship_package
 
-#: Words whose ids a task remembers.
-KNOWN_WORDS = 400_000
-_MARK = "<|startoftext|>"
+#: Word parts whose ids a Python worker remembers.
+KNOWN_PARTS = 500_000
+#: Signs that a tokenizer splits from the letters before them; an apostrophe may belong to a contraction.
+_SIGNS = string.punctuation.replace("'", "")
 
 
 class WordEncoder:
-    """Token ids of texts for a tokenizer that drops white space, with each distinct word encoded once."""
+    """Token ids of texts for a tokenizer that drops white space and case and splits letters from signs.
+
+    Each distinct part of a word is encoded once, since most words of a text
+    are known from earlier ones.
+    """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._mark = self._tokenizer.token_to_id(_MARK)
-        self._known: dict[bytes, bytes] = {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-
-    def _learn(self, words: Iterable[bytes]) -> None:
-        words = iter(words)
-        while some := list(islice(words, 2000)):
-            plain = [w for w in some if b"<|" not in w]
-            ids = self._ids(f" {_MARK} ".join([*(w.decode() for w in plain), ""]))
-            ends = np.flatnonzero(ids == self._mark)
-            starts = [0, *(ends[:-1] + 1).tolist()]
-            for word, s, e in zip(plain, starts, ends.tolist()):
-                self._known[word] = ids[s:e].tobytes()
-            for word in set(some) - set(plain):
-                self._known[word] = self._ids(word.decode()).tobytes()
+        self._known: dict[str, bytes] = {"": b""}
+
+    def _learn(self, parts: list[str]) -> None:
+        for start in range(0, len(parts), 2000):
+            some = parts[start : start + 2000]
+            for part, encoded in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                self._known[part] = array("I", encoded.ids).tobytes()
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text; none for null."""
         split = [t.split() if t else [] for t in texts]
-        if len(self._known) > KNOWN_WORDS:
-            self._known.clear()
-        self._learn({w for words in split for w in words} - self._known.keys())
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+        parts = {w: _parts(w.decode()) for w in set(chain.from_iterable(split))}
+        needed = set(chain.from_iterable(parts.values()))
+        if len(self._known) + len(needed) > KNOWN_PARTS:
+            self._known = {"": b""}
+        known = self._known
+        self._learn(list(needed - known.keys()))
+        ids = {w: known[letters] + known[signs] for w, (letters, signs) in parts.items()}
+        return [b"".join(map(ids.__getitem__, words)) for words in split]
+
+
+def _parts(word: str) -> tuple[str, str]:
+    letters = word.rstrip(_SIGNS)
+    # a capital sigma is lower-cased by its place in the word, which tokenizers do not do
+    if letters.isalpha() and "\u03a3" not in letters:
+        return letters.lower(), word[len(letters) :]
+    return word, ""
+
+
+@cache
+def _encoder(path: str) -> WordEncoder:
+    return WordEncoder(path)
 
 
 def pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1) -> DataFrame:
     """Tokenise ``docs`` (doc_id, text) and cut each document into pieces of at most ``capacity`` ids.
 
     ``tokenizer`` is the path of a tokenizer file whose pre-tokenizer drops
-    white space; every document's ids end with ``end_id``, so that a null or
+    white space and case; every document's ids end with ``end_id``, so that a null or
     empty text gives one piece of one id.  Returns doc_id, start (ids of the
     document before the piece), length, ids (little-endian unsigned 32-bit) and
     doc_tokens.
@@ -68,7 +83,7 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int =
     end = np.uint32(end_id).tobytes()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = _encoder(tokenizer)
         for part in slices(batches, "text", 4 << 20):
             rows, starts, cut, totals = [], [], [], []
             for row, ids in enumerate(encoder.encode(utf8_rows(part["text"]))):
