@@ -106,9 +106,7 @@ def _context_terms(text: Column, spans: Column, reach: int) -> Column:
     return F.flatten(F.transform(spans, near))
 
 
-def disclosing_terms(
-    nearby: DataFrame, docs: DataFrame, threshold: float, min_contexts: int, broadcast_rows: int = 200_000
-) -> DataFrame:
+def disclosing_terms(nearby: DataFrame, docs: DataFrame, threshold: float, min_contexts: int) -> DataFrame:
     """(entity, term) pairs where seeing the term tells most of what there is to know about the entity.
 
     ``nearby`` has (entity, term, context).  The pointwise mutual information
@@ -121,10 +119,7 @@ def disclosing_terms(
     pairs = pairs.join(nearby.groupBy("entity").agg(F.count_distinct("context").alias("entity_n")), "entity").checkpoint()
     terms = pairs.select("term").distinct()
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term"))
-    if pairs.count() <= broadcast_rows:
-        seen = words.join(F.broadcast(terms), "term", "left_semi").groupBy("term").agg(F.count("*").alias("term_n"))
-    else:
-        seen = words.groupBy("term").agg(F.count("*").alias("term_n")).join(terms, "term", "left_semi")
+    seen = words.groupBy("term").agg(F.count("*").alias("term_n")).join(terms, "term")
     total = docs.agg(F.greatest(F.count("*"), F.lit(2)).alias("total"))
     gain = F.log(F.col("total") * F.col("together") / (F.greatest("term_n", "together") * F.col("entity_n")))
     return (
