@@ -8,7 +8,7 @@ from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from functools import cache
-from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -18,51 +18,63 @@ from pyspark.sql import functions as F
 from tablelearn.llm.batches import slices, utf8_rows
 from tablelearn.session import shared_dir, ship_package
 
-#: Word parts whose ids a Python worker remembers.
-KNOWN_PARTS = 500_000
+#: Words, and runs of letters, whose ids a Python worker remembers.
+KNOWN_WORDS = 500_000
 #: Signs that a tokenizer splits from the letters before them; an apostrophe may belong to a contraction.
 _SIGNS = string.punctuation.replace("'", "")
+#: Byte-level models write each byte as a printable character: its own if it has one, else the next from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_SIGNS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 
 
-class WordEncoder:
-    """Token ids of texts for a tokenizer that drops white space and case and splits letters from signs.
+class WordEncoder(dict):
+    """Token ids of words, as little-endian unsigned 32-bit numbers, for a byte-level tokenizer that drops white space.
 
-    Each distinct part of a word is encoded once, since most words of a text
-    are known from earlier ones.
+    The tokenizer must ignore case and split letters from other signs.  Words
+    are remembered, and runs of letters go straight to its model.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {"": b""}
-
-    def _learn(self, parts: list[str]) -> None:
-        for start in range(0, len(parts), 2000):
-            some = parts[start : start + 2000]
-            for part, encoded in zip(some, self._tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self._known[part] = array("I", encoded.ids).tobytes()
-
-    def encode(self, texts: list[bytes | None]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text; none for null."""
-        split = [t.split() if t else [] for t in texts]
-        parts = {w: _parts(w.decode()) for w in set(chain.from_iterable(split))}
-        needed = set(chain.from_iterable(parts.values()))
-        if len(self._known) + len(needed) > KNOWN_PARTS:
-            self._known = {"": b""}
-        known = self._known
-        self._learn(list(needed - known.keys()))
-        ids = {w: known[letters] + known[signs] for w, (letters, signs) in parts.items()}
-        return [b"".join(map(ids.__getitem__, words)) for words in split]
-
-
-def _parts(word: str) -> tuple[str, str]:
-    letters = word.rstrip(_SIGNS)
-    # a capital sigma is lower-cased by its place in the word, which tokenizers do not do
-    if letters.isalpha() and "\u03a3" not in letters:
-        return letters.lower(), word[len(letters) :]
-    return word, ""
+        self._letters: dict[str, bytes] = {}
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        letters = text.rstrip(_SIGNS)
+        lowered = letters.lower()
+        # a capital sigma is lower-cased by its place in the word, which tokenizers do not do
+        if letters.isalpha() and lowered.isalpha() and "\u03a3" not in letters and is_normalized("NFC", letters):
+            ids = self._of_letters(lowered)
+            if len(letters) < len(text):
+                ids += self._of_text(text[len(letters) :])
+        else:
+            ids = self._of_text(text)
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        self[word] = ids
+        return ids
+
+    def _of_letters(self, letters: str) -> bytes:
+        if (ids := self._letters.get(letters)) is None:
+            written = letters.encode().decode("latin-1").translate(_BYTE_SIGNS)
+            ids = array("I", [t.id for t in self._tokenizer.model.tokenize(written)]).tobytes()
+            if len(self._letters) >= KNOWN_WORDS:
+                self._letters.clear()
+            self._letters[letters] = ids
+        return ids
+
+    def _of_text(self, text: str) -> bytes:
+        if (ids := self._letters.get(text)) is None:
+            ids = self._letters[text] = array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return ids
+
+    def encode(self, text: bytes | None) -> bytes:
+        """The ids of a text; none for null."""
+        return b"".join(map(self.__getitem__, text.split())) if text else b""
 
 
 @cache
@@ -86,8 +98,8 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int =
         encoder = _encoder(tokenizer)
         for part in slices(batches, "text", 4 << 20):
             rows, starts, cut, totals = [], [], [], []
-            for row, ids in enumerate(encoder.encode(utf8_rows(part["text"]))):
-                ids += end
+            for row, text in enumerate(utf8_rows(part["text"])):
+                ids = encoder.encode(text) + end
                 for at in range(0, len(ids), 4 * capacity):
                     rows.append(row)
                     starts.append(at // 4)
