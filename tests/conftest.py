@@ -8,8 +8,6 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-TABLES = ("readings", "probes", "shapes", "visits", "visit_exports", "run_configs")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -49,22 +47,3 @@ def sf0001(data_root):
 @pytest.fixture(scope="session")
 def odd(data_root):
     return os.path.join(data_root, "odd")
-
-
-def duck(folder):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
-def run_sql(folder, sql):
-    """Run reference SQL in DuckDB over the folder's tables; Python values, nulls kept."""
-    import pandas as pd
-
-    cur = duck(folder).execute(sql)
-    names = [d[0] for d in cur.description]
-    return pd.DataFrame.from_records(cur.fetchall(), columns=names)

@@ -70,3 +70,25 @@ def assert_same(spark_df, duck_pd, rel=1e-7, abs_=1e-9, keys=None):
 
 def _close_row(g, e, rel, abs_):
     return len(g) == len(e) and all(_close(a, b, rel, abs_) for a, b in zip(g, e))
+
+
+TABLES = ("readings", "probes", "shapes", "visits", "visit_exports", "run_configs")
+
+
+def duck(folder):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+def run_sql(folder, sql):
+    """Run reference SQL in DuckDB over the folder's tables; Python values, nulls kept."""
+    import pandas as pd
+
+    cur = duck(folder).execute(sql)
+    names = [d[0] for d in cur.description]
+    return pd.DataFrame.from_records(cur.fetchall(), columns=names)

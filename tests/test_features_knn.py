@@ -4,8 +4,7 @@ import numpy as np
 
 import pytest
 
-from conftest import run_sql
-from helpers import assert_same
+from helpers import assert_same, run_sql
 from tablelearn.plans import feature_jobs as fj
 from tablelearn.plans import feature_sql as fs
 from tablelearn.plans import neighbor_jobs as nj

@@ -3,8 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from conftest import run_sql
-from helpers import assert_same
+from helpers import assert_same, run_sql
 from tablelearn.operators import linear
 from tablelearn.plans import linear_jobs as lj
 from tablelearn.plans import linear_sql as ls

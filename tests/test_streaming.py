@@ -4,8 +4,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import run_sql
-from helpers import assert_same
+from helpers import assert_same, run_sql
 from tablelearn.plans import tree_jobs
 from tablelearn.streaming import jobs as sj
 from tablelearn.streaming import stream_sql as ss

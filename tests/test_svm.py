@@ -3,8 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from conftest import run_sql
-from helpers import assert_same
+from helpers import assert_same, run_sql
 from tablelearn.functions.vectors import kernel_local
 from tablelearn.operators import svm
 from tablelearn.plans import svm_jobs as sj

@@ -3,8 +3,7 @@ from collections import Counter
 
 import pytest
 
-from conftest import run_sql
-from helpers import assert_same
+from helpers import assert_same, run_sql
 from tablelearn.operators import tree
 from tablelearn.plans import tree_jobs as tj
 from tablelearn.plans import tree_sql as ts

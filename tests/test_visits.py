@@ -2,8 +2,7 @@ import math
 
 import pytest
 
-from conftest import run_sql
-from helpers import assert_same
+from helpers import assert_same, run_sql
 from tablelearn.plans import visit_jobs as vj
 from tablelearn.plans import visit_sql as vs
 
