@@ -54,8 +54,3 @@ def r2(df: DataFrame, target: str = "y", prediction: str = "prediction") -> Data
         F.try_divide(F.col("_c") * F.col("_c"), denom),
     )
     return agg.select("rows", value.alias("r2"))
-
-
-def first_value(df: DataFrame, column: str):
-    row = df.first()
-    return None if row is None else row[column]

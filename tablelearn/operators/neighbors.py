@@ -166,11 +166,11 @@ def build_index(train: DataFrame, features: Sequence[str], id_col: str, p: float
     return PivotIndex(piv, counts, radii, p, rings), assigned
 
 
-def _select_cells(qid, features, index: PivotIndex, probe_rows: int, with_theta: bool):
+def _select_cells(qid, features, index: PivotIndex, probe_rows: int, with_theta: bool, min_cells: int = 1):
     """mapInPandas body: per query, the (cell, ring) keys to search with d(q, pivot).
 
     Without ``_theta``: the nearest cells by d(q, pivot) until they hold
-    ``probe_rows`` rows (all their rings).  With ``_theta`` (an upper bound on
+    ``probe_rows`` rows, ``min_cells`` at least (all their rings).  With ``_theta`` (an upper bound on
     the query's k-th neighbour distance): every ring of every cell whose
     distance band can hold a row within theta, |d(row, p) - d(q, p)| <= theta.
     """
@@ -208,7 +208,7 @@ def _select_cells(qid, features, index: PivotIndex, probe_rows: int, with_theta:
                 else:
                     order = np.argsort(np.where(used, d, np.inf), kind="stable")
                     cum = np.cumsum(counts[order])
-                    cells = order[: int(np.searchsorted(cum, probe_rows)) + 1]
+                    cells = order[: max(min_cells, int(np.searchsorted(cum, probe_rows)) + 1)]
                     cells = cells[used[cells]]
                     for c in cells:
                         oq.append(np.repeat(ids[r], len(all_rings[c])))
@@ -225,7 +225,7 @@ def _select_cells(qid, features, index: PivotIndex, probe_rows: int, with_theta:
 
 
 def _query_cells(query: DataFrame, query_id: str, features, index: PivotIndex, probe_rows: int = 0,
-                 theta: DataFrame | None = None) -> DataFrame:
+                 theta: DataFrame | None = None, min_cells: int = 1) -> DataFrame:
     """(_qid, _pid, _ring, _dqp, _theta, _q_<feature>...) rows: what each query searches."""
     ship_package(query.sparkSession)
     src = query.select(F.col(query_id).alias("_q"), *[F.col(f).cast("double").alias(f) for f in features])
@@ -235,7 +235,7 @@ def _query_cells(query: DataFrame, query_id: str, features, index: PivotIndex, p
         src = src.withColumn("_theta", F.lit(None).cast("double"))
     qtype = dict(query.dtypes)[query_id]
     schema = f"_qid {qtype}, _pid int, _ring int, _dqp double, _theta double"
-    cells = src.mapInPandas(_select_cells("_q", list(features), index, probe_rows, theta is not None), schema)
+    cells = src.mapInPandas(_select_cells("_q", list(features), index, probe_rows, theta is not None, min_cells), schema)
     qf = query.select(F.col(query_id).alias("_qid"), *[F.col(f).cast("double").alias(f"_q_{f}") for f in features])
     return cells.join(qf, "_qid")
 
@@ -357,12 +357,14 @@ def approximate_knn(
     probe_factor: int = 40,
     pivots: int | None = None,
     seed: int = 17,
+    min_cells: int = 16,
 ) -> DataFrame:
     """Approximate k nearest neighbours: search only the cells nearest the query.
 
     Each query scans its nearest cells (by distance to their pivots) until
-    they hold ``probe_factor * k`` rows; no bound is computed and no far cell
-    is touched, so the work per query is bounded whatever the training size.
+    they hold ``probe_factor * k`` rows, but ``min_cells`` cells at least: near
+    a border the neighbours lie in other cells, however full the nearest is.
+    No bound is computed and no far cell is touched.
     Distances are exact for the returned pairs, and every query gets k rows as
     long as the training set has k rows.
     """
@@ -375,7 +377,7 @@ def approximate_knn(
     t = assigned.select(
         F.col(train_id).alias("_tid"), "_pid", "_ring", *[F.col(f).alias(f"_t_{f}") for f in features], *carry
     )
-    qc = _query_cells(query, query_id, features, index, probe_rows=probe_factor * k)
+    qc = _query_cells(query, query_id, features, index, probe_rows=probe_factor * k, min_cells=min_cells)
     dist = minkowski_sql([f"_q_{f}" for f in features], [f"_t_{f}" for f in features], p)
     cand = qc.join(t, ["_pid", "_ring"]).select("_qid", "_tid", expr(f"{dist} AS distance"), *carry)
     w = Window.partitionBy("_qid").orderBy(F.col("distance"), F.col("_tid"))
@@ -389,14 +391,6 @@ def approximate_knn(
     )
 
 
-def check_k(k, rows: int) -> int:
-    if k is None:
-        raise ValueError("k is required")
-    k = int(k)
-    if k < 1 or k > rows:
-        raise ValueError(f"k={k} must be between 1 and the {rows} training rows")
-    return k
-
 
 def warn(msg: str) -> None:
     warnings.warn(msg, stacklevel=2)
@@ -407,7 +401,6 @@ __all__ = [
     "PivotIndex",
     "approximate_knn",
     "build_index",
-    "check_k",
     "classify",
     "knn_join",
     "neighbor_shares",

@@ -77,8 +77,3 @@ def fit_scaler(df: DataFrame, features: Sequence[str]) -> ScalerModel:
     means = tuple(float(row[f"_m{i}"]) for i in range(len(features)))
     stds = tuple(float(row[f"_s{i}"]) for i in range(len(features)))
     return ScalerModel(tuple(features), means, stds, rows)
-
-
-def scaler_from_values(features, means, scales) -> ScalerModel:
-    """A scaler from stored statistics (scale used as the deviation)."""
-    return ScalerModel(tuple(features), tuple(float(m) for m in means), tuple(float(s) for s in scales), 0)

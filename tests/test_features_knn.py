@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from helpers import assert_same, run_sql
+from tablelearn.operators.neighbors import approximate_knn
 from tablelearn.plans import feature_jobs as fj
 from tablelearn.plans import feature_sql as fs
 from tablelearn.plans import neighbor_jobs as nj
@@ -108,3 +109,14 @@ def test_approximate_knn_recall_and_true_distances(spark, sf001):
     pair = e.set_index(["probe_id", "reading_id"]).distance
     common = a.set_index(["probe_id", "reading_id"]).distance.align(pair, join="inner")
     assert np.allclose(common[0].to_numpy(), common[1].to_numpy(), rtol=1e-12)
+
+
+def test_approximate_knn_keeps_its_recall_when_one_cell_holds_enough_rows(spark):
+    rows = np.random.default_rng(3).normal(size=(9000, 4))
+    columns = ["a", "b", "c", "d"]
+    train = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(rows)], "id long, a double, b double, c double, d double")
+    query = train.where("id % 90 = 0").withColumnRenamed("id", "qid")
+    found = approximate_knn(train, query, columns, 10, pivots=15, probe_factor=10).toPandas()
+    kth = [np.sort(np.linalg.norm(rows - rows[q], axis=1))[9] for q in found.qid]
+    assert len(found) == 1000
+    assert (found.distance.to_numpy() <= np.array(kth) + 1e-12).mean() >= 0.9
