@@ -76,8 +76,8 @@ def smoothed(counts: np.ndarray) -> np.ndarray:
     return probability
 
 
-def fit(trusted: DataFrame) -> CharacterModel:
-    """Count the characters, then the n-grams of all ``trusted`` texts across the cluster and smooth them.
+def fit(trusted: DataFrame, docs: DataFrame) -> CharacterModel:
+    """Count the characters of all ``docs``, then the n-grams of all ``trusted`` texts across the cluster and smooth them.
 
     Each task counts before anything is shuffled.  What reaches the driver is
     one number for each n-gram of classes, however much text there is.
@@ -85,13 +85,14 @@ def fit(trusted: DataFrame) -> CharacterModel:
     ship_package(trusted.sparkSession)
 
     def characters(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(0x110000, np.int64)
         for part in slices(batches, "text", 4 << 20):
             joined = "".join(t or "" for t in part["text"].to_pylist())
-            points, n = np.unique(np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(points.astype(np.int64)), pa.array(n)], ["point", "n"])
+            counts += np.bincount(np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32), minlength=len(counts))
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["point", "n"])
 
-    texts = trusted.select("text")
-    points = texts.mapInArrow(characters, "point long, n long").groupBy("point").agg(F.sum("n").alias("n"))
+    points = docs.select("text").mapInArrow(characters, "point long, n long").groupBy("point").agg(F.sum("n").alias("n"))
     alphabet = "".join(sorted(chr(r.point) for r in points.orderBy(F.desc("n"), "point").limit(CLASSES - SHARED).collect()))
 
     def grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +102,7 @@ def fit(trusted: DataFrame) -> CharacterModel:
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["gram", "n"])
 
-    total = texts.mapInArrow(grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
+    total = trusted.select("text").mapInArrow(grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(CLASSES**ORDER, np.int64)
     counts[total["gram"].to_numpy()] = total["n"].to_numpy()
     return CharacterModel(alphabet, np.log(smoothed(counts.reshape((CLASSES,) * ORDER))).astype(np.float32).reshape(-1))
@@ -137,7 +138,7 @@ def classify(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995, slack
     """
     known = trusted.select(F.col("doc_id").cast("long")).distinct()
     marked = docs.select(F.col("doc_id").cast("long"), "text", F.col("lang").cast("string"))
-    model = fit(marked.join(known, "doc_id", "left_semi"))
+    model = fit(marked.join(known, "doc_id", "left_semi"), marked)
     scored = stored(perplexities(marked, model))
     good = scored.join(known, "doc_id", "left_semi")
     limits = good.groupBy("lang").agg((F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("own"))
