@@ -127,6 +127,11 @@ def perplexities(docs: DataFrame, model: CharacterModel) -> DataFrame:
     return docs.select("doc_id", "lang", "text").mapInArrow(run, "doc_id long, lang string, perplexity double")
 
 
+def _checked_broadcast(frame: DataFrame, most_rows: int = 2_000_000) -> DataFrame:
+    """Mark ``frame`` for broadcast if it is small; a larger one is joined by shuffle."""
+    return F.broadcast(frame) if frame.count() <= most_rows else frame
+
+
 def classify(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995, slack: float = 1.05) -> DataFrame:
     """Keep documents that read like trusted text of their language.
 
@@ -136,7 +141,7 @@ def classify(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995, slack
     a null lang) use all trusted documents.  Returns one row per input row:
     doc_id, lang, perplexity, threshold and kept.  Null and empty texts have no perplexity and are not kept.
     """
-    known = trusted.select(F.col("doc_id").cast("long")).distinct()
+    known = _checked_broadcast(trusted.select(F.col("doc_id").cast("long")).distinct())
     marked = docs.select(F.col("doc_id").cast("long"), "text", F.col("lang").cast("string"))
     model = fit(marked.join(known, "doc_id", "left_semi"), marked)
     scored = stored(perplexities(marked, model))
@@ -146,7 +151,7 @@ def classify(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995, slack
     threshold = F.coalesce("own", "common").alias("threshold")
     # one row for each language, and one in all
     return (
-        scored.join(limits.where("lang is not null"), "lang", "left")
+        scored.join(_checked_broadcast(limits.where("lang is not null")), "lang", "left")
         .join(F.broadcast(every))
         .select("doc_id", "lang", "perplexity", threshold)
         .withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)))
