@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.llm import embedding_dedup, language, mixing, packing, pii, quality, repeated_bytes, repeated_passages, simhash
+from tablelearn.llm import embedding_dedup, language, mixing, packing, pii, quality, repeated_bytes, repeated_passages, search, simhash
 
 MIX_WEIGHTS = {
     "form": {"note": 0.1, "article": 0.6, "book": 0.3},
@@ -95,3 +95,10 @@ def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Tell documents that read like those labelled good from the rest."""
     labels = _table(spark, folder, "labels")
     return quality.classify(_table(spark, folder, "documents"), labels.where("quality = 1"))
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 best BM25 matches among all documents for the whole text of every hundredth one."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    queries = docs.where("doc_id % 100 = 0").withColumnRenamed("doc_id", "query_id")
+    return search.search(search.build_index(docs), queries)
