@@ -109,7 +109,7 @@ class Shard:
         sizes = row["sizes"].to_numpy(zero_copy_only=False)
         asked = np.flatnonzero(number >= 0)
         at = _ranges((np.cumsum(sizes) - sizes)[asked], sizes[asked])
-        self.docs = np.frombuffer(row["docs"], np.int32)[at]
+        self.docs = np.frombuffer(row["docs"], np.int32)[at].astype(np.int64)
         count = np.frombuffer(row["counts"], np.int32)[at]
         norm = K1 * (1 - B + B * np.frombuffer(row["lengths"], np.int64) / mean_length)
         self.impact = count * (K1 + 1) / (count + norm[self.docs])
@@ -134,29 +134,29 @@ class Shard:
         run = _ranges(self.first_run[terms], sizes)
         weight = np.repeat(weights, sizes)
         # the margin covers rounding, as sums are taken in different orders
-        bound = np.bincount(self.run_block[run], weight * self.run_most[run], len(self.ids) // BLOCK + 1) * (1 + 1e-9)
+        block = self.run_block[run]
+        bound = np.bincount(block, weight * self.run_most[run], len(self.ids) // BLOCK + 1) * (1 + 1e-9)
         order = np.argsort(-bound)
-        done, step = 0, 2
+        done, step = 0, 4
         while done < len(order):
             chosen = order[done : done + step]
             chosen = chosen[(bound[chosen] >= scores[-1]) & (bound[chosen] > 0)]
             if not len(chosen):
                 return
-            place = np.full(len(bound), -1)
-            place[chosen] = np.arange(len(chosen))
-            into = place[self.run_block[run]]
-            here = into >= 0
+            read = np.zeros(len(bound), bool)
+            read[chosen] = True
+            here = np.flatnonzero(read[block])
             size = self.run_size[run[here]]
             at = _ranges(self.run[run[here]], size)
-            slot = np.repeat(into[here] * BLOCK, size) + self.docs[at] % BLOCK
-            score = np.bincount(slot, np.repeat(weight[here], size) * self.impact[at], len(chosen) * BLOCK)
-            good = np.flatnonzero((score >= scores[-1]) & (score > 0))
+            score = np.bincount(self.docs[at], np.repeat(weight[here], size) * self.impact[at], len(self.ids))
+            worst = max(scores[-1], np.partition(score, -len(scores))[-len(scores)] if len(score) > len(scores) else 0)
+            good = np.flatnonzero((score >= worst) & (score > 0))
             if len(good):
                 new_scores = np.concatenate((scores, score[good]))
-                new_ids = np.concatenate((ids, self.ids[chosen[good // BLOCK] * BLOCK + good % BLOCK]))
+                new_ids = np.concatenate((ids, self.ids[good]))
                 best = np.lexsort((new_ids, -new_scores))[: len(scores)]
                 scores[:], ids[:] = new_scores[best], new_ids[best]
-            done, step = done + step, step * 4
+            done, step = done + step, len(order)
 
 
 def _answer(index: DataFrame, queries: QueryBlock, mean_length: float, k: int) -> DataFrame:
