@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -134,19 +135,19 @@ def threshold_links(
     Starts from the best partners within random-projection cells, then lets
     the neighbours of each vector get to know each other until hardly any
     list changes.  The links of ``audit`` vectors are then compared with a search
-    of all rows; while any of them is missing, the search goes on with new cells.
+    of all rows; while any of them is missing, the search goes on with new cells,
+    and with lists of twice the length if some are full of links.
     """
     spark, n = vectors.sparkSession, vectors.count()
     bits = max(0, math.ceil(math.log2(max(1, n) / (BLOCK / 4))))
-    graph = links = None
+    graph, links = None, []
     sample = vectors.orderBy(F.xxhash64("id")).limit(audit).select("id", "vector").collect()
     for attempt in range(8):
         cells = _in_blocks(_projection_keys(vectors, range(attempt * trees, (attempt + 1) * trees), bits), ["tree", "key"], BLOCK)
         found = _compare(cells, neighbours, threshold).checkpoint()
         while True:
             new = found.where("not link").select("v", "u", "similarity", F.lit(True).alias("new"))
-            new_links = found.where("link").select(F.col("v").alias("a"), F.col("u").alias("b"))
-            links = (links.union(new_links) if links else new_links).distinct().checkpoint()
+            links.append(found.where("link").select(F.col("v").alias("a"), F.col("u").alias("b")))
             graph = _best(graph.withColumn("new", F.lit(False)).union(new) if graph else new, neighbours).checkpoint()
             changed = graph.where("new").count()
             _LOG.info("%d of %d neighbours changed", changed, n * neighbours)
@@ -158,12 +159,14 @@ def threshold_links(
             fresh = both.groupBy("centre").agg(F.max("new").alias("any_new")).where("any_new").select("centre")
             around = both.select("centre", "id").distinct().join(fresh, "centre", "left_semi").join(known, "id")
             found = _compare(_in_blocks(around, ["centre"], 8 * neighbours), neighbours // 2, threshold).checkpoint()
-        groups = connected_components(links).checkpoint()
+        groups = connected_components(reduce(DataFrame.union, links)).checkpoint()
         missing = _missing_links(spark, vectors, groups, sample, threshold)
         if not missing:
             break
         _LOG.info("%d links of the audited vectors were missing", len(missing))
-        links = links.union(spark.createDataFrame(missing, "a long, b long"))
+        links.append(spark.createDataFrame(missing, "a long, b long"))
+        full = graph.groupBy("v").agg(F.count("*").alias("n"), F.min("similarity").alias("worst")).where((F.col("n") >= neighbours) & (F.col("worst") >= threshold))
+        neighbours *= 1 if full.isEmpty() else 2
     return groups
 
 
