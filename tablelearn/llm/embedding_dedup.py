@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelearn.llm.components import connected_components
+from tablelearn.llm.storage import stored
 from tablelearn.session import shared_dir, ship_package
 
 _LOG = logging.getLogger(__name__)
@@ -198,11 +199,12 @@ def count_links(members: DataFrame, threshold: float) -> DataFrame:
     middle are linked with each other, so they are only counted.  What lies
     further out is compared with the whole component, block by block.
     """
-    sized = members.groupBy("component").agg(F.count("*").alias("n"))
+    # one row a component; stored, so that Spark can split a large component's rows in the joins with it
+    sized = stored(members.groupBy("component").agg(F.count("*").alias("n")))
     spread = F.pmod(F.xxhash64("id"), F.greatest(F.lit(1), F.col("n") / 64).cast("long")) == 0
     # at least the component's first vector, and about 64 of them, give its middle
     some = members.join(sized, "component").where(spread | (F.col("id") == F.col("component")))
-    middles = some.groupBy("component").agg(F.collect_list("vector").alias("some"), F.first("n").alias("n"))
+    middles = stored(some.groupBy("component").agg(F.collect_list("vector").alias("some"), F.first("n").alias("n")))
     half = math.cos(math.acos(threshold) / 2) + 1e-9
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,11 +215,14 @@ def count_links(members: DataFrame, threshold: float) -> DataFrame:
 
     schema = "id long, vector array<float>, copies long, component long, n long, inner boolean"
     placed = members.join(middles, "component").select("id", "vector", "copies", "component", "n", "some").mapInArrow(place, schema).checkpoint()
-    core = placed.where("inner").groupBy("component").agg(F.sum("copies").alias("core"))
-    counted = placed.where("inner").join(core, "component").select("id", F.col("core").alias("links"))
+    parts = placed.groupBy("component").agg(
+        F.sum(F.when(F.col("inner"), F.col("copies"))).alias("core"),
+        F.ceil(F.count(F.when(~F.col("inner"), 1)) / BLOCK).cast("int").alias("outer_blocks"),
+    )
+    placed = placed.join(stored(parts), "component")
+    counted = placed.where("inner").select("id", F.col("core").alias("links"))
 
-    outer = placed.where("not inner").groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("outer_blocks"))
-    blocks = placed.join(outer, "component").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+    blocks = placed.where("outer_blocks > 0").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
     member = F.struct("id", "vector", "copies", "inner")
     own = F.pmod(F.xxhash64("id"), F.when(F.col("inner"), F.col("blocks")).otherwise(F.col("outer_blocks"))).cast("int")
     # every outer block meets every block, its own included
