@@ -147,6 +147,28 @@ def kmeans_clustering_job(spark: SparkSession, folder: str, k: int = K, seed: in
     return assigned
 
 
+def kmeans_elbow(spark: SparkSession, folder: str, ks=range(10, 101, 10), seed: int = SEED) -> DataFrame:
+    """k, rows, inertia, silhouette and centroids of a full fit for every k, to choose k by.
+
+    The shapes are prepared once for all fits.  A k above the number of valid shapes gives nulls.
+    """
+    prep = _prepared(spark, folder)
+    shapes = prep.shapes.persist(StorageLevel.MEMORY_AND_DISK)
+    out = []
+    try:
+        for k in ks:
+            if k > prep.scaler.rows:
+                out.append((k, prep.scaler.rows, None, None, None))
+                continue
+            _, cent = kmeans.init_centroids(shapes, SHAPE_FEATURES, "shape_id", k, seed, prep.scaler.rows)
+            model = kmeans.fit(shapes, SHAPE_FEATURES, cent, MAX_ITER, TOL)
+            total = kmeans.summary(spark, kmeans.assign(shapes, SHAPE_FEATURES, model.centroids), model.centroids).first()
+            out.append((k, prep.scaler.rows, total["total_inertia"], total["silhouette"], [list(c) for c in model.centroids]))
+    finally:
+        shapes.unpersist()
+    return spark.createDataFrame(out, "k int, rows bigint, inertia double, silhouette double, centroids array<array<double>>")
+
+
 # ---------------------------------------------------------------- resumable fit
 
 

@@ -103,3 +103,15 @@ def test_clustering_job_laws(spark, sf0001):
 def test_shape_neighbors_match_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same(kj.shape_neighbors(spark, folder), run_sql(folder, ks.SHAPE_NEIGHBORS_SQL), rel=1e-9, abs_=1e-9)
+
+
+def test_elbow_scores_follow_from_its_centroids(spark, sf0001):
+    rows = kj.kmeans_elbow(spark, sf0001, ks=(2, 5, 10**6)).collect()
+    prep = kj.prepare_shapes(spark, sf0001)
+    x = np.array(prep.shapes.select(*kj.SHAPE_FEATURES).collect(), float)
+    for row in rows[:2]:
+        d = np.sort(np.linalg.norm(x[:, None] - np.array(row.centroids)[None], axis=2), axis=1)
+        assert (row.rows, len(row.centroids)) == (len(x), row.k)
+        assert math.isclose(row.inertia, d[:, 0].sum(), rel_tol=1e-9)
+        assert math.isclose(row.silhouette, ((d[:, 1] - d[:, 0]) / d[:, 1]).mean(), rel_tol=1e-9)
+    assert (rows[2].inertia, rows[2].silhouette, rows[2].centroids) == (None, None, None)
