@@ -194,6 +194,36 @@ def repeated_windows(texts: list[bytes], docs: np.ndarray, window: int) -> tuple
     return whose[text[later]], (begin[text] + offset)[later]
 
 
+def dealt(first: int, last: int, begin: int, end: int, window: int, steps: int) -> Iterator[tuple[int, int, int, int]]:
+    """Deal out the windows that start from ``first`` to ``last``, all of which contain the bytes from ``begin`` to ``end``.
+
+    Each step adds half of a window's other bytes to those that it is known by,
+    on the side where it has more of them, so equal windows are dealt alike.
+    Yields the same four numbers for each part.
+    """
+    more = (window - (end - begin) + 1) // 2
+    if first > last:
+        return
+    if not steps or not more:
+        yield first, last, begin, end
+        return
+    yield from dealt(first, min(last, begin - more), begin - more, end, window, steps - 1)
+    yield from dealt(max(first, begin - more + 1), last, begin, end + more, window, steps - 1)
+
+
+def by_surroundings(text: bytes, window: int) -> Iterator[tuple[int, int, bytes]]:
+    """Split a stretch into parts (start, end, known), ``known`` being bytes that all windows of the part contain.
+
+    The windows are told apart by where their smallest k-mer first occurs and by what surrounds it.
+    """
+    hashes = window_hashes(prefix_sums(_BYTES[np.frombuffer(text, np.uint8)]), KMER)
+    first = 0
+    for place in np.flatnonzero(hashes == hashes.min()).tolist():
+        for a, b, begin, end in dealt(first, min(place, len(text) - window), place, place + KMER, window, 2):
+            yield a, b + window, text[begin:end]
+        first = place + 1
+
+
 def repeated_spans(docs: DataFrame, packed: DataFrame, window: int) -> DataFrame:
     """Spans (doc_id, start, end) of ``docs`` (doc_id, text) that strings of ``window`` bytes of smaller documents cover.
 
@@ -202,7 +232,6 @@ def repeated_spans(docs: DataFrame, packed: DataFrame, window: int) -> DataFrame
     compared = stored(compare_stretches(docs, window))
     settled = compared.where("key is null").select("doc_id", "start", "end")
     asked = compared.where("key is not null")
-    shards = max(64, asked.count() // SUFFIX_STRETCHES)
     wanted = asked.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "end", "crowded")).alias("wanted"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,6 +246,15 @@ def repeated_spans(docs: DataFrame, packed: DataFrame, window: int) -> DataFrame
             doc = pa.array(np.repeat(batch["doc_id"].to_numpy(), sizes))
             yield pa.RecordBatch.from_arrays([doc, key, start, crowded, pa.array(parts, pa.binary())], ["doc_id", "key", "start", "crowded", "part"])
 
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "part", 1 << 20):
+            rows = [
+                (doc, int.from_bytes(blake2b(known, digest_size=8).digest(), "big", signed=True), start + a, text[a:b])
+                for doc, start, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "start", "part")), strict=True)
+                for a, b, known in by_surroundings(text, window)
+            ]
+            yield pa.RecordBatch.from_pylist([dict(zip(plain.names, r, strict=True)) for r in rows], plain)
+
     def sort(table: pa.Table) -> pa.Table:
         docs, start = table["doc_id"].to_numpy(), table["start"].to_numpy()
         text, at = repeated_windows(table["part"].to_pylist(), docs, window)
@@ -233,10 +271,16 @@ def repeated_spans(docs: DataFrame, packed: DataFrame, window: int) -> DataFrame
 
     schema = "doc_id long, key long, start long, crowded boolean, part binary"
     parts = stored(packed.join(wanted, "doc_id").mapInArrow(cut, schema))
-    shard = F.pmod("key", F.lit(shards)).alias("shard")
-    sorted_ = parts.where("not crowded").groupBy(shard).applyInArrow(sort, "doc_id long, start long, end long")
-    # a k-mer in very many surroundings would fill a suffix array of its own: its windows are aggregated one by one
-    single = parts.where("crowded").mapInArrow(windows, "doc_id long, start long, digest binary")
+    # a k-mer in very many surroundings is split by them
+    plain = pa.schema([("doc_id", pa.int64()), ("key", pa.int64()), ("start", pa.int64()), ("part", pa.binary())])
+    near = stored(parts.where("crowded").mapInArrow(split, "doc_id long, key long, start long, part binary"))
+    still = near.groupBy("key").count().where(F.col("count") > CROWD).select("key", F.lit(True).alias("crowded"))
+    near = near.join(still, "key", "left").select("doc_id", "key", "start", "part", "crowded")
+    few = parts.where("not crowded").select("doc_id", "key", "start", "part").union(near.where("crowded is null").drop("crowded"))
+    shards = max(64, few.count() // SUFFIX_STRETCHES)
+    sorted_ = few.groupBy(F.pmod("key", F.lit(shards)).alias("shard")).applyInArrow(sort, "doc_id long, start long, end long")
+    # what is left has all but a few bytes of its windows in common: these are aggregated one by one
+    single = near.where("crowded").mapInArrow(windows, "doc_id long, start long, digest binary")
     first = single.groupBy("digest").agg(F.min("doc_id").alias("first"))
     crowded = single.join(first, "digest").where("doc_id > first").select("doc_id", "start", (F.col("start") + window).alias("end"))
     return settled.union(sorted_).union(crowded)

@@ -106,3 +106,18 @@ def test_empty_tables_give_empty_results(spark):
     assert repeated_passages.remove_repeated(docs).count() == 0
     assert repeated_bytes.remove_repeated(docs).count() == 0
     assert embedding_dedup.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_equal_windows_are_dealt_alike():
+    r = np.random.default_rng(4)
+    phrases = [bytes(r.integers(97, 100, n).tolist()) for n in (5, 20, 30, 45, 60, 90)]
+    text = b"".join(phrases[i] for i in r.integers(0, 6, 400)) + b"a" * 200
+    _, _, _, places, counts = repeated_bytes.stretches([text], 50)
+    known_by, dealt = {}, []
+    for place, count in zip(places.tolist(), counts.tolist(), strict=True):
+        for a, b, known in repeated_bytes.by_surroundings(text[place : place + count + 49], 50):
+            for i in range(place + a, place + b - 49):
+                window = text[i : i + 50]
+                assert known in window and known_by.setdefault(window, known) == known
+                dealt.append(i)
+    assert sorted(dealt) == list(range(len(text) - 49))
