@@ -80,7 +80,7 @@ def _spans_of(text: Column, kind: str, order: int) -> Column:
 
 
 def _context_terms(text: Column, spans: Column, reach: int) -> Column:
-    """The words within ``reach`` characters of each span, outside all spans, with the text around the span as context."""
+    """The words within ``reach`` characters of each span, outside all spans."""
 
     def near(span: Column) -> Column:
         begin = F.greatest(span["start"] - reach, F.lit(0))
@@ -99,7 +99,6 @@ def _context_terms(text: Column, spans: Column, reach: int) -> Column:
                 F.lower(w["value"]).alias("term"),
                 (w["start"] + begin).alias("start"),
                 (w["end"] + begin).alias("end"),
-                F.xxhash64(around).alias("context"),
             ),
         )
 
@@ -109,18 +108,18 @@ def _context_terms(text: Column, spans: Column, reach: int) -> Column:
 def disclosing_terms(nearby: DataFrame, docs: DataFrame, threshold: float, min_contexts: int) -> DataFrame:
     """(entity, term) pairs where seeing the term tells most of what there is to know about the entity.
 
-    ``nearby`` has (entity, term, context).  The pointwise mutual information
-    of term and entity, over their document frequencies in ``docs``, is taken
-    as a share of the entity's own information content; pairs at or above
-    ``threshold`` disclose.  Copies of one passage count as one context, and a
-    pair needs ``min_contexts`` of them.
+    ``nearby`` has (text_md5, entity, term).  The pointwise mutual information
+    of term and entity is taken as a share of the entity's own information
+    content; pairs at or above ``threshold`` disclose.  All counts are of
+    distinct texts in ``docs``, and a pair needs ``min_contexts`` of them.
     """
-    pairs = nearby.groupBy("entity", "term").agg(F.count_distinct("context").alias("together")).where(F.col("together") >= min_contexts)
-    pairs = pairs.join(nearby.groupBy("entity").agg(F.count_distinct("context").alias("entity_n")), "entity").checkpoint()
+    texts = docs.where("text is not null").groupBy(F.md5("text")).agg(F.first("text").alias("text"))
+    pairs = nearby.groupBy("entity", "term").agg(F.count_distinct("text_md5").alias("together")).where(F.col("together") >= min_contexts)
+    pairs = pairs.join(nearby.groupBy("entity").agg(F.count_distinct("text_md5").alias("entity_n")), "entity").checkpoint()
     terms = pairs.select("term").distinct()
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term"))
+    words = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term"))
     seen = words.groupBy("term").agg(F.count("*").alias("term_n")).join(terms, "term")
-    total = docs.agg(F.greatest(F.count("*"), F.lit(2)).alias("total"))
+    total = texts.agg(F.greatest(F.count("*"), F.lit(2)).alias("total"))
     gain = F.log(F.col("total") * F.col("together") / (F.greatest("term_n", "together") * F.col("entity_n")))
     return (
         pairs.join(seen, "term")
