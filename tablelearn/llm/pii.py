@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelearn.llm.storage import stored
 from tablelearn.session import shared_dir
 
 KINDS = ("email", "ip", "card", "phone")
@@ -22,17 +23,19 @@ _PATTERNS = {
 #: A text without a match of this has none of the pattern above.
 _HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9][\x20-]?[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
-_WORD = r"(?<![\p{L}\p{N}])\p{L}{4,}+(?![\p{L}\p{N}])"
+_LETTER = r"[\p{L}\p{M}\p{N}]"
+_NO_WORD = r"[^\p{L}\p{M}\p{N}]+"
 _SPAN = "array<struct<start:int,kind_order:int,end:int,kind:string,value:string>>"
 
 
-def occurrences(text: Column, pattern: str) -> Column:
+def occurrences(text: Column, pattern: str | Column) -> Column:
     """Leftmost non-overlapping matches as structs (start, end, value), in code points, end exclusive.
 
     The lengths of the parts between the matches and of the matches themselves
     add up to the positions.
     """
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pattern = F.lit(pattern)
+    values = F.regexp_extract_all(text, pattern, F.lit(0))
     pieces = F.arrays_zip(F.slice(F.split(text, pattern, -1), 1, F.size(values)).alias("gap"), values.alias("value"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found"))
 
@@ -79,87 +82,98 @@ def _spans_of(text: Column, kind: str, order: int) -> Column:
     return F.when(text.rlike(_HINTS[kind]), spans).otherwise(F.array().cast(_SPAN))
 
 
-def _context_terms(text: Column, spans: Column, reach: int) -> Column:
-    """The words within ``reach`` characters of each span, outside all spans."""
+def _words(text: Column) -> Column:
+    """The distinct words of a text, as they are written."""
+    return F.array_distinct(F.filter(F.split(text, _NO_WORD), lambda w: w != ""))
 
-    def near(span: Column) -> Column:
-        begin = F.greatest(span["start"] - reach, F.lit(0))
-        around = F.substring(text, begin + 1, span["end"] + reach - begin)
-        words = F.filter(
-            occurrences(around, _WORD),
-            lambda w: ~F.exists(spans, lambda s: (s["start"] < w["end"] + begin) & (w["start"] + begin < s["end"]))
-            # a word at the rim may be cut
-            & ((w["start"] > 0) | (begin == 0))
-            & ((w["end"] < F.char_length(around)) | (begin + F.char_length(around) == F.char_length(text))),
-        )
-        return F.transform(
-            words,
-            lambda w: F.struct(
-                span["value"].alias("entity"),
-                F.lower(w["value"]).alias("term"),
-                (w["start"] + begin).alias("start"),
-                (w["end"] + begin).alias("end"),
-            ),
-        )
 
-    return F.flatten(F.transform(spans, near))
+def _terms(text: Column) -> Column:
+    """The distinct words of a text in lower case."""
+    return F.array_distinct(F.transform(_words(text), F.lower))
 
 
-def disclosing_terms(nearby: DataFrame, docs: DataFrame, threshold: float, min_contexts: int) -> DataFrame:
-    """(entity, term) pairs where seeing the term tells most of what there is to know about the entity.
+def disclosing_terms(named: DataFrame, docs: DataFrame, threshold: float, min_texts: int) -> DataFrame:
+    """(entity, terms): the words that tell most of what there is to know about an entity.
 
-    ``nearby`` has (text_md5, entity, term).  The pointwise mutual information
-    of term and entity is taken as a share of the entity's own information
-    content; pairs at or above ``threshold`` disclose.  All counts are of
-    distinct texts in ``docs``, and a pair needs ``min_contexts`` of them.
+    ``named`` has the distinct texts with entities (text_md5, text, base).
+    The pointwise mutual information of term and entity is taken as a share of
+    the entity's own information content; terms at or above ``threshold``
+    disclose.  All counts are of distinct whole texts in ``docs``, and a pair
+    needs ``min_texts`` of them.
     """
-    texts = docs.where("text is not null").groupBy(F.md5("text")).agg(F.first("text").alias("text"))
-    pairs = nearby.groupBy("entity", "term").agg(F.count_distinct("text_md5").alias("together")).where(F.col("together") >= min_contexts)
-    pairs = pairs.join(nearby.groupBy("entity").agg(F.count_distinct("text_md5").alias("entity_n")), "entity").checkpoint()
-    terms = pairs.select("term").distinct()
-    words = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term"))
-    seen = words.groupBy("term").agg(F.count("*").alias("term_n")).join(terms, "term")
-    total = texts.agg(F.greatest(F.count("*"), F.lit(2)).alias("total"))
-    gain = F.log(F.col("total") * F.col("together") / (F.greatest("term_n", "together") * F.col("entity_n")))
+    texts = docs.where("text is not null").groupBy(F.md5("text")).agg(F.first(_terms(F.col("text"))).alias("terms"))
+    seen = texts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("term_n")).where(F.col("term_n") >= min_texts)
+    total = docs.agg(F.greatest(F.count_distinct(F.md5("text")), F.lit(2)).alias("total"))
+    mentions = _mentions(named)
+    frequent = mentions.groupBy("entity").agg(F.count("*").alias("entity_n")).where(F.col("entity_n") >= min_texts)
+    # one row for each text, so that its words are split once and a frequent entity's texts stay apart
+    entities = mentions.join(frequent, "entity").groupBy("text_md5").agg(F.collect_list(F.struct("entity", "entity_n")).alias("entities"))
+    pairs = (
+        named.join(entities, "text_md5")
+        .select("entities", F.explode(_terms(F.col("text"))).alias("term"))
+        .select("term", F.inline("entities"))
+        .groupBy("entity", "entity_n", "term")
+        .agg(F.count("*").alias("together"))
+        .where(F.col("together") >= min_texts)
+    )
+    gain = F.log(F.col("total") * F.col("together") / (F.col("term_n") * F.col("entity_n")))
     return (
         pairs.join(seen, "term")
         .join(F.broadcast(total))
         .where(gain >= threshold * F.log(F.col("total") / F.least(F.col("entity_n"), F.col("total") - 1)))
-        .select("entity", "term")
+        .groupBy("entity")
+        .agg(F.collect_list("term").alias("terms"))
+    )
+
+
+def _mentions(named: DataFrame) -> DataFrame:
+    return named.select("text_md5", F.explode(F.array_distinct(F.transform("base", lambda s: s["value"]))).alias("entity"))
+
+
+def _term_spans(text: Column, base: Column, terms: Column) -> Column:
+    """Every occurrence of ``terms`` as a whole word of the text, outside the spans of ``base``."""
+    written = F.filter(_words(text), lambda w: F.array_contains(terms, F.lower(w)))
+    pattern = F.concat(F.lit(f"(?<!{_LETTER})(?:"), F.array_join(written, "|"), F.lit(f")(?!{_LETTER})"))
+    free = F.filter(occurrences(text, pattern), lambda w: ~F.exists(base, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
+    return F.transform(
+        free,
+        lambda w: F.struct(
+            w["start"].alias("start"),
+            F.lit(len(KINDS)).alias("kind_order"),
+            w["end"].alias("end"),
+            F.lit(TERM).alias("kind"),
+            F.lower(w["value"]).alias("value"),
+        ),
     )
 
 
-def find_personal_data(docs: DataFrame, threshold: float = 0.8, min_contexts: int = 3, reach: int = 60) -> DataFrame:
+def _spans_by_text(docs: DataFrame, threshold: float = 0.8, min_texts: int = 3) -> DataFrame:
+    """(text_md5, spans) of each distinct text that has any."""
+    shared_dir(docs.sparkSession)
+    found = docs.where("text is not null").select(F.md5("text").alias("text_md5"), "text", base_spans(F.col("text")).alias("base"))
+    # texts without an entity are not carried along
+    found = found.select("text_md5", F.when(F.size("base") > 0, F.col("text")).alias("text"), "base")
+    named = stored(found.groupBy("text_md5").agg(F.first("text").alias("text"), F.first("base").alias("base")).where("text is not null"))
+    telling = disclosing_terms(named, docs, threshold, min_texts).checkpoint()
+    terms = _mentions(named).join(telling, "entity").groupBy("text_md5").agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
+    spans = F.when(F.col("terms").isNotNull(), F.array_sort(F.concat("base", _term_spans(F.col("text"), F.col("base"), F.col("terms")))))
+    return stored(named.join(terms, "text_md5", "left").select("text_md5", F.coalesce(spans, "base").alias("spans")))
+
+
+def find_personal_data(docs: DataFrame, threshold: float = 0.8, min_texts: int = 3) -> DataFrame:
     """Spans to sanitise in every text of ``docs`` (doc_id, text).
 
     Returns one row per input row: doc_id, text_md5 and spans, an array of
     (start, kind_order, end, kind, value) sorted by start, then kind.  Besides
-    the four base kinds, kind ``term`` marks words near an entity that disclose
-    it by their co-occurrence in the corpus (see ``disclosing_terms``), in the
-    documents that name that entity.  A null text has no spans and a null
-    text_md5; repeated rows are repeated; other columns are ignored.
+    the four base kinds, kind ``term`` marks every occurrence of a word that
+    discloses an entity by their co-occurrence in the corpus (see
+    ``disclosing_terms``), in the texts that name that entity.  A null text has
+    no spans and a null text_md5; repeated rows are repeated; other columns are
+    ignored.  Near copies count as texts of their own.
     """
-    shared_dir(docs.sparkSession)
-    text = F.coalesce("text", F.lit(""))
-    docs = docs.select("doc_id", "text")
-    found = (
-        docs.select("doc_id", F.md5("text").alias("text_md5"), text.alias("text"), base_spans(text).alias("base"))
-        .withColumn("near", F.when(F.size("base") > 0, _context_terms(F.col("text"), F.col("base"), reach)))
-        .drop("text")
-        .checkpoint()
-    )
-    nearby = found.select("text_md5", F.inline("near"))
-    telling = disclosing_terms(nearby, docs, threshold, min_contexts)
-    span = F.struct(
-        F.col("start"), F.lit(len(KINDS)).alias("kind_order"), F.col("end"), F.lit(TERM).alias("kind"), F.col("term").alias("value")
-    )
-    # one row per distinct text, so copies of a text cannot pile up
-    added = (
-        nearby.distinct().join(telling, ["entity", "term"]).groupBy("text_md5").agg(F.collect_set(span).cast(_SPAN).alias("terms"))
-    )
-    return found.join(added, "text_md5", "left").select(
-        "doc_id", "text_md5", F.array_sort(F.concat("base", F.coalesce("terms", F.array().cast(_SPAN)))).alias("spans")
-    )
+    spans = _spans_by_text(docs.select("text"), threshold, min_texts)
+    rows = docs.select("doc_id", F.md5("text").alias("text_md5"))
+    return rows.join(spans, "text_md5", "left").select("doc_id", "text_md5", F.coalesce("spans", F.array().cast(_SPAN)).alias("spans"))
 
 
 def generalised(text: Column, spans: Column) -> Column:
@@ -181,12 +195,7 @@ def generalised(text: Column, spans: Column) -> Column:
 
 def sanitise(docs: DataFrame, **options: float) -> DataFrame:
     """``docs`` with the spans of ``find_personal_data`` generalised in ``text``; all columns and rows are kept."""
-    spans = (
-        find_personal_data(docs, **options)
-        .where(F.size("spans") > 0)
-        .groupBy(F.col("text_md5").alias("_md5"))
-        .agg(F.first("spans").alias("_spans"))
-    )
+    spans = _spans_by_text(docs.select("text"), **options).toDF("_md5", "_spans")
     joined = docs.withColumn("_key", F.md5("text")).join(spans, F.col("_key") == F.col("_md5"), "left")
     changed = F.when(F.col("_spans").isNotNull(), generalised(F.col("text"), F.col("_spans"))).otherwise(F.col("text"))
     return joined.select(*[changed.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns])
