@@ -19,6 +19,8 @@ from tablelearn.session import shared_dir, ship_package
 _LOG = logging.getLogger(__name__)
 #: Most vectors that a task compares with each other at once.
 BLOCK = 512
+#: Searches with new cells before giving up.
+ATTEMPTS = 8
 
 
 def valid_vectors(vectors: DataFrame) -> DataFrame:
@@ -137,13 +139,14 @@ def threshold_links(
     the neighbours of each vector get to know each other until hardly any
     list changes.  The links of ``audit`` vectors are then compared with a search
     of all rows; while any of them is missing, the search goes on with new cells,
-    and with lists of twice the length if some are full of links.
+    and with lists of twice the length if some are full of links.  Each audit
+    takes vectors that none has looked at before, so that links it added
+    cannot speak for the others.  Raises RuntimeError if no audit passes.
     """
     spark, n = vectors.sparkSession, vectors.count()
     bits = max(0, math.ceil(math.log2(max(1, n) / (BLOCK / 4))))
     graph, links = None, []
-    sample = vectors.orderBy(F.xxhash64("id")).limit(audit).select("id", "vector").collect()
-    for attempt in range(8):
+    for attempt in range(ATTEMPTS):
         cells = _in_blocks(_projection_keys(vectors, range(attempt * trees, (attempt + 1) * trees), bits), ["tree", "key"], BLOCK)
         found = _compare(cells, neighbours, threshold).checkpoint()
         while True:
@@ -161,14 +164,18 @@ def threshold_links(
             around = both.select("centre", "id").distinct().join(fresh, "centre", "left_semi").join(known, "id")
             found = _compare(_in_blocks(around, ["centre"], 8 * neighbours), neighbours // 2, threshold).checkpoint()
         groups = connected_components(reduce(DataFrame.union, links)).checkpoint()
+        sample = vectors.orderBy(F.xxhash64("id"), "id").offset(attempt * audit).limit(audit).select("id", "vector").collect()
         missing = _missing_links(spark, vectors, groups, sample, threshold)
         if not missing:
-            break
+            return groups
         _LOG.info("%d links of the audited vectors were missing", len(missing))
         links.append(spark.createDataFrame(missing, "a long, b long"))
         full = graph.groupBy("v").agg(F.count("*").alias("n"), F.min("similarity").alias("worst")).where((F.col("n") >= neighbours) & (F.col("worst") >= threshold))
         neighbours *= 1 if full.isEmpty() else 2
-    return groups
+    if n <= ATTEMPTS * audit:
+        # every vector has been compared with all others
+        return connected_components(reduce(DataFrame.union, links)).checkpoint()
+    raise RuntimeError(f"after {ATTEMPTS} searches, {len(missing)} links of {len(sample)} newly audited vectors were still missing")
 
 
 def _missing_links(spark, vectors: DataFrame, groups: DataFrame, sample: list, threshold: float) -> list[tuple[int, int]]:

@@ -100,6 +100,21 @@ def test_embedding_groups_match_brute_force(spark):
     ]
 
 
+def test_embedding_search_goes_on_until_vectors_not_seen_before_have_their_links(spark):
+    r = np.random.default_rng(5)
+    x = r.normal(size=(2000, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    away = r.normal(size=x.shape)
+    away -= (away * x).sum(axis=1, keepdims=True) * x
+    y = 0.93 * x + np.sqrt(1 - 0.93**2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+    vectors = spark.createDataFrame(list(enumerate(np.concatenate([x, y]).tolist())), "id long, vector array<float>").checkpoint()
+    # one tree and no refinement find about half of the pairs at a time
+    groups = embedding_dedup.threshold_links(vectors, 0.9, trees=1, settled=1.0, audit=40)
+    assert groups.where("node != component").count() >= 0.95 * len(x)
+    with pytest.raises(RuntimeError, match="still missing"):
+        embedding_dedup.threshold_links(vectors, 0.9, trees=0, settled=1.0, audit=40)
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert simhash.near_duplicates(docs).count() == 0
