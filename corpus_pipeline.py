@@ -29,8 +29,12 @@ def sanitise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Choose documents so that forms and languages come close to their target weights."""
-    return mixing.mix(docs, source_tree(), MIX_WEIGHTS).select(docs.columns)
+    """Bring forms and languages to their target weights, with as many words as there are.
+
+    Documents of scarce sources are written up to 4 times.
+    """
+    chosen = mixing.mix(docs, source_tree(), MIX_WEIGHTS, share=1.0, max_epochs=4)
+    return chosen.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tablelearn.llm import mixing, packing
 
 
@@ -61,3 +62,12 @@ def test_mixture_meets_its_weights(spark):
     assert mixing.mix(docs.where("false"), levels, {}).count() == 0
     null = spark.createDataFrame([(1, None, None, None), (2, "a b", None, None)], docs.schema)
     assert mixing.mix(null, levels, {}, share=1.0).count() >= 1
+
+
+def test_scarce_languages_are_written_more_than_once(spark):
+    langs = ["en"] * 60 + ["de"] * 13 + ["fr"] * 17 + ["es"] * 10
+    rows = [(i, "w " * 600, langs[i % 100], "web", 1200) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == docs.columns
+    assert Counter(r.lang for r in mixed.select("lang").collect()) == {"en": 500, "de": 200, "fr": 200, "es": 100}
