@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.llm import embedding_dedup, language, mixing, packing, pii, quality, repeated_bytes, repeated_passages, search, simhash
+from tablelearn.llm import embedding_dedup, language, main_text, mixing, packing, pii, quality, repeated_bytes, repeated_passages, search, simhash
 
 MIX_WEIGHTS = {
     "form": {"note": 0.1, "article": 0.6, "book": 0.3},
@@ -102,3 +102,9 @@ def search_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     queries = docs.where("doc_id % 100 = 0").withColumnRenamed("doc_id", "query_id")
     return search.search(search.build_index(docs), queries)
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page with its length."""
+    found = main_text.extract(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
