@@ -4,16 +4,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tablelearn.llm.batches import slices
-from tablelearn.session import ship_package
+from tablelearn.llm.batches import map_column
 
 #: Elements that start and end a line.
 BLOCKS = frozenset(
@@ -215,16 +213,8 @@ def extract(pages: DataFrame, html: str = "html", slice_bytes: int = 8 << 20) ->
     Null and empty pages, and pages without an article, have an empty text.  A
     column named ``main_text`` is replaced.
     """
-    ship_package(pages.sparkSession)
-    keep = [c for c in pages.columns if c not in (html, "main_text")]
-    kept = F.struct(*keep) if keep else F.struct(F.lit(0).alias("none"))
-    rows = pages.select(kept.alias("kept"), F.col(html).alias("html"))
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "html", slice_bytes):
-            texts = [main_text(h) for h in batch["html"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["kept"], pa.array(texts, pa.string())], ["kept", "main_text"])
-
-    schema = f"kept {rows.schema['kept'].dataType.simpleString()}, main_text string"
-    found = rows.mapInArrow(run, schema)
-    return found.select(*[F.col("kept")[c].alias(c) for c in keep], "main_text")
+
+    def texts(column: pa.Array) -> list[pa.Array]:
+        return [pa.array([main_text(page) for page in column.to_pylist()], pa.string())]
+
+    return map_column(pages, html, StructType().add("main_text", "string"), texts, slice_bytes)

@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.llm import embedding_dedup, language, main_text, mixing, packing, pii, quality, repeated_bytes, repeated_passages, search, simhash
+from tablelearn.llm import (
+    embedding_dedup,
+    language,
+    main_text,
+    mixing,
+    packing,
+    periodic_runs,
+    pii,
+    quality,
+    repeated_bytes,
+    repeated_passages,
+    search,
+    simhash,
+)
 
 MIX_WEIGHTS = {
     "form": {"note": 0.1, "article": 0.6, "book": 0.3},
@@ -108,3 +121,26 @@ def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page with its length."""
     found = main_text.extract(_table(spark, folder, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def periodic_runs_report(docs: DataFrame) -> DataFrame:
+    """Count the periodic runs of words in every document and describe the longest; all runs and the words left as checksums."""
+    found = periodic_runs.find_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), -r["start"], -r["period"])))
+    found = found.withColumn("longest", longest).select(
+        "*",
+        (-F.col("longest")["col2"]).alias("start"),
+        F.col("longest")["length"].alias("length"),
+        (-F.col("longest")["col3"]).alias("period"),
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "start",
+        "length",
+        "period",
+        F.expr("1000 * length div period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
