@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.llm import (
     embedding_dedup,
+    hard_negatives,
     language,
     main_text,
     mixing,
@@ -144,3 +145,8 @@ def periodic_runs_report(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def mine_hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth vector among all others."""
+    return hard_negatives.mine(vectors, F.col("vec_id") % 100 == 0)
