@@ -93,7 +93,7 @@ def _meet(rows: DataFrame, n_rows: int, anchors: DataFrame, n_anchors: int, ask:
     width = F.size("vector").alias("width")
 
     def number(column: str, count: int) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(count))
+        return F.pmod(F.xxhash64(column), F.lit(count)).cast("int")
 
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

@@ -31,6 +31,7 @@ def brute_force(rows, is_anchor, positives=5, negatives=10):
 def test_negatives_equal_brute_force(spark, monkeypatch, scale):
     monkeypatch.setattr(hard_negatives, "SEGMENT", 150)
     monkeypatch.setattr(hard_negatives, "BLOCK", 20)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     r = random.Random(2)
     centres = [[r.gauss(0, 1) for _ in range(19)] for _ in range(4)]
     rows = [(i, [(c + r.gauss(0, 0.4)) * scale for c in centres[r.randrange(4)]], r.randrange(3), "x") for i in range(700)]
@@ -40,6 +41,7 @@ def test_negatives_equal_brute_force(spark, monkeypatch, scale):
     found = hard_negatives.mine(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 10 == 0)
     assert found.columns == ["anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"]
     got = found.collect()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     want = brute_force(rows, lambda i: i % 10 == 0)
     assert len(got) == len(want) > 1000
     assert set(map(tuple, got)) == want
