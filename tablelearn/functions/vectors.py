@@ -85,12 +85,17 @@ def squared_euclidean_sql(a: Sequence[Operand], b: Sequence[Operand]) -> str:
 
 def minkowski_sql(a: Sequence[Operand], b: Sequence[Operand], p: float) -> str:
     """(sum_j |a_j - b_j|^p)^(1/p); p=1 and p=2 use the exact special forms."""
+    return norm_sql([f"({term(x)} - {term(y)})" for x, y in zip(a, b, strict=True)], p)
+
+
+def norm_sql(parts: Sequence[str], p: float) -> str:
+    """(sum_j |part_j|^p)^(1/p) of SQL expressions."""
     p = float(p)
     if p == 1.0:
-        return "(" + " + ".join(f"abs({term(x)} - {term(y)})" for x, y in zip(a, b, strict=True)) + ")"
+        return "(" + " + ".join(f"abs({x})" for x in parts) + ")"
     if p == 2.0:
-        return f"sqrt({squared_euclidean_sql(a, b)})"
-    inner = " + ".join(f"pow(abs({term(x)} - {term(y)}), {num(p)})" for x, y in zip(a, b, strict=True))
+        return "sqrt(" + " + ".join(f"({x}) * ({x})" for x in parts) + ")"
+    inner = " + ".join(f"pow(abs({x}), {num(p)})" for x in parts)
     return f"pow({inner}, {num(1.0 / p)})"
 
 

@@ -1,247 +1,35 @@
-"""Exact k-nearest-neighbour joins, neighbour weights and kNN predictions.
+"""k-nearest-neighbour joins, neighbour weights and kNN predictions.
 
-The exact join avoids comparing every query with every training row.  It
-partitions the training rows into Voronoi cells around ``P`` pivots drawn by a
-seeded hash (pivots follow the data density, so dense regions get more
-cells).  Each cell's row count and radius (largest distance to its pivot) are
-model-sized and come back to the driver.  For a query q:
+No query is compared with every training row.  The rows lie in small cells of
+a stored two-level index (:mod:`tablelearn.operators.neighbor_index`).  For
+each query:
 
-* an upper bound theta_q on its k-th neighbour distance comes from the cells
-  nearest to q: once cells with ``d(q, pivot) + radius`` <= t hold k rows,
-  the k-th neighbour is no farther than t;
-* only cells with ``d(q, pivot) - radius <= theta_q`` can hold a row within
-  theta_q, and within a cell the triangle inequality drops rows with
-  ``|d(t, pivot) - d(q, pivot)| > theta_q`` before any distance is computed.
+* the k-th distance among the rows of a near cell is an upper bound on the
+  distance of its k-th neighbour;
+* only cells whose box comes within that bound can hold a neighbour, and only
+  their rows are compared with the query.
 
-Every row within theta_q survives, so the k nearest (ties broken by the
-smaller training id) are exact.  The candidate join is an equi-join on the
-cell id (AQE splits a dense cell), and the per-query top-k is a
-``row_number() <= k`` window, which Spark pre-limits on the map side.
-The metric is any Minkowski distance with p >= 1, all of which are metrics.
-
-Distances to all pivots (one row against hundreds of pivots) and each
-query's bound and cell list are computed as NumPy blocks inside the tasks
-(``mapInPandas``); the candidate join, the exact distance of each surviving
-pair and the top-k stay in Spark SQL.
+Every row within the bound survives, so the k nearest (ties broken by the
+smaller training id) are exact.  Cells keep their size as the table grows, and
+so does the number of rows that a query is compared with.  The metric is any
+Minkowski distance with p >= 1.
 """
 
 from __future__ import annotations
 
-import logging
-import warnings
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from tablelearn.functions.vectors import expr, minkowski_sql, num
-from tablelearn.session import ship_package
 
-log = logging.getLogger(__name__)
+from tablelearn.functions.vectors import expr, minkowski_sql
+from tablelearn.operators.neighbor_index import NeighborIndex, build_index, cells_to_search
 
 WEIGHTINGS = ("equal", "inverse", "exponential")
 
-# Relative and absolute slack on pruning bounds, so rounding in the bound
-# arithmetic can never drop a true neighbour.
-_REL_SLACK = 1e-9
-_ABS_SLACK = 1e-12
-
-
-@dataclass(frozen=True)
-class PivotIndex:
-    """Pivots of the training cells with each cell's row count and radius."""
-
-    pivots: tuple[tuple[float, ...], ...]
-    counts: tuple[int, ...]
-    radii: tuple[float, ...]
-    p: float
-    rings: tuple[tuple[float, ...], ...] = ()  # per cell, sorted inner ring boundaries on d(row, pivot)
-
-
-def default_pivot_count(rows: int) -> int:
-    """About 256 rows per cell, between 1 and 1024 pivots."""
-    return max(1, min(1024, rows // 256))
-
-
-def _pivot_distances(X, P, p: float):
-    """Minkowski distances of rows X (r x n) to pivots P (c x n)."""
-    acc = None
-    for i in range(X.shape[1]):
-        d = np.abs(X[:, i, None] - P[None, :, i])
-        if p == 1.0:
-            t = d
-        elif p == 2.0:
-            t = d * d
-        else:
-            t = d ** p
-        acc = t if acc is None else acc + t
-    if p == 1.0:
-        return acc
-    if p == 2.0:
-        return np.sqrt(acc)
-    return acc ** (1.0 / p)
-
-
-def _assign_cells(features, pivots, p):
-    """mapInPandas body: add the nearest pivot (_pid) and the distance to it (_dtp)."""
-    P = np.asarray(pivots, dtype=float)
-
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                pdf["_pid"] = np.zeros(0, dtype=np.int32)
-                pdf["_dtp"] = np.zeros(0)
-                yield pdf
-                continue
-            X = pdf[list(features)].to_numpy(dtype=float)
-            pid = np.zeros(len(X), dtype=np.int32)
-            dtp = np.zeros(len(X))
-            for lo in range(0, len(X), 4096):
-                D = _pivot_distances(X[lo:lo + 4096], P, p)
-                a = D.argmin(axis=1)
-                pid[lo:lo + 4096] = a
-                dtp[lo:lo + 4096] = D[np.arange(len(a)), a]
-            pdf["_pid"] = pid
-            pdf["_dtp"] = dtp
-            yield pdf
-
-    return run
-
-
-RINGS = 16
-
-
-def build_index(train: DataFrame, features: Sequence[str], id_col: str, p: float,
-                pivots: int | None = None, seed: int = 17, rows: int | None = None):
-    """Pick pivots, assign training rows to cells and rings, collect cell statistics.
-
-    Returns (index, assigned) where ``assigned`` (persisted) is ``train`` plus
-    ``_pid`` (cell), ``_dtp`` (distance to the cell's pivot) and ``_ring``
-    (which of the cell's distance quantile bands the row falls in).  The
-    distances to all pivots are computed as one NumPy block per batch inside
-    the tasks; only pivots, counts, radii and ring boundaries reach the driver.
-    """
-    if rows is None:
-        rows = train.count()
-    n_piv = default_pivot_count(rows) if pivots is None else max(1, int(pivots))
-    # Repeated rows share an id and so a hash; take twice as many and keep
-    # distinct coordinates, so no two pivots coincide and every cell is used.
-    picked = (
-        train.select(*features, F.xxhash64(F.lit(seed), F.col(id_col)).alias("_h"), F.col(id_col))
-        .orderBy("_h", id_col)
-        .limit(2 * n_piv)
-        .collect()
-    )
-    piv = tuple(dict.fromkeys(tuple(float(r[f]) for f in features) for r in picked))[:n_piv]
-    spark = train.sparkSession
-    ship_package(spark)
-    schema = T.StructType(list(train.schema.fields) + [T.StructField("_pid", T.IntegerType()),
-                                                        T.StructField("_dtp", T.DoubleType())])
-    cells = train.mapInPandas(_assign_cells(list(features), piv, p), schema).persist(StorageLevel.MEMORY_AND_DISK)
-    probs = [i / RINGS for i in range(1, RINGS)]
-    stats = {
-        r["_pid"]: (int(r["n"]), float(r["radius"]), tuple(sorted(set(float(b) for b in r["q"]))))
-        for r in cells.groupBy("_pid").agg(
-            F.count(F.lit(1)).alias("n"), F.max("_dtp").alias("radius"),
-            F.percentile_approx("_dtp", probs, 1000).alias("q"),
-        ).collect()
-    }
-    counts = tuple(stats.get(j, (0, 0.0, ()))[0] for j in range(len(piv)))
-    radii = tuple(stats.get(j, (0, 0.0, ()))[1] for j in range(len(piv)))
-    rings = tuple(stats.get(j, (0, 0.0, ()))[2] for j in range(len(piv)))
-    bounds = spark.createDataFrame([(j, list(b)) for j, b in enumerate(rings)], "_bp int, _bounds array<double>")
-    assigned = (
-        cells.join(F.broadcast(bounds), cells["_pid"] == bounds["_bp"])
-        .withColumn("_ring", F.size(F.filter("_bounds", lambda b: b <= F.col("_dtp"))).cast("int"))
-        .drop("_bp", "_bounds")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    assigned.count()
-    cells.unpersist()
-    return PivotIndex(piv, counts, radii, p, rings), assigned
-
-
-def _select_cells(qid, features, index: PivotIndex, probe_rows: int, with_theta: bool, min_cells: int = 1):
-    """mapInPandas body: per query, the (cell, ring) keys to search with d(q, pivot).
-
-    Without ``_theta``: the nearest cells by d(q, pivot) until they hold
-    ``probe_rows`` rows, ``min_cells`` at least (all their rings).  With ``_theta`` (an upper bound on
-    the query's k-th neighbour distance): every ring of every cell whose
-    distance band can hold a row within theta, |d(row, p) - d(q, p)| <= theta.
-    """
-    P = np.asarray(index.pivots, dtype=float)
-    counts = np.asarray(index.counts, dtype=np.int64)
-    radii = np.asarray(index.radii, dtype=float)
-    used = counts > 0
-    # Ring r of a cell spans [lo_r, hi_r] with lo_0 = 0 and hi_last = radius.
-    lows = [np.concatenate([[0.0], np.asarray(b, dtype=float)]) for b in index.rings]
-    highs = [np.concatenate([np.asarray(b, dtype=float), [radii[j]]]) for j, b in enumerate(index.rings)]
-    all_rings = [np.arange(len(lows[j]), dtype=np.int32) for j in range(len(lows))]
-
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            X = pdf[list(features)].to_numpy(dtype=float)
-            D = _pivot_distances(X, P, index.p)
-            ids = pdf[qid].to_numpy()
-            thetas = pdf["_theta"].to_numpy(dtype=float) if with_theta else None
-            oq, oc, orr, od, ot = [], [], [], [], []
-            for r in range(len(X)):
-                d = D[r]
-                if with_theta:
-                    th = thetas[r] * (1.0 + _REL_SLACK) + _ABS_SLACK
-                    cand = np.nonzero(used & (d - radii <= th))[0]
-                    for c in cand:
-                        keep = all_rings[c][(highs[c] >= d[c] - th) & (lows[c] <= d[c] + th)]
-                        if len(keep):
-                            oq.append(np.repeat(ids[r], len(keep)))
-                            oc.append(np.full(len(keep), c, dtype=np.int32))
-                            orr.append(keep)
-                            od.append(np.full(len(keep), d[c]))
-                            ot.append(np.full(len(keep), th))
-                else:
-                    order = np.argsort(np.where(used, d, np.inf), kind="stable")
-                    cum = np.cumsum(counts[order])
-                    cells = order[: max(min_cells, int(np.searchsorted(cum, probe_rows)) + 1)]
-                    cells = cells[used[cells]]
-                    for c in cells:
-                        oq.append(np.repeat(ids[r], len(all_rings[c])))
-                        oc.append(np.full(len(all_rings[c]), c, dtype=np.int32))
-                        orr.append(all_rings[c])
-                        od.append(np.full(len(all_rings[c]), d[c]))
-                        ot.append(np.full(len(all_rings[c]), np.inf))
-            if not oq:
-                continue
-            yield pd.DataFrame({"_qid": np.concatenate(oq), "_pid": np.concatenate(oc), "_ring": np.concatenate(orr),
-                                "_dqp": np.concatenate(od), "_theta": np.concatenate(ot)})
-
-    return run
-
-
-def _query_cells(query: DataFrame, query_id: str, features, index: PivotIndex, probe_rows: int = 0,
-                 theta: DataFrame | None = None, min_cells: int = 1) -> DataFrame:
-    """(_qid, _pid, _ring, _dqp, _theta, _q_<feature>...) rows: what each query searches."""
-    ship_package(query.sparkSession)
-    src = query.select(F.col(query_id).alias("_q"), *[F.col(f).cast("double").alias(f) for f in features])
-    if theta is not None:
-        src = src.join(theta.select(F.col("_qid").alias("_q"), "_theta"), "_q")
-    else:
-        src = src.withColumn("_theta", F.lit(None).cast("double"))
-    qtype = dict(query.dtypes)[query_id]
-    schema = f"_qid {qtype}, _pid int, _ring int, _dqp double, _theta double"
-    cells = src.mapInPandas(_select_cells("_q", list(features), index, probe_rows, theta is not None, min_cells), schema)
-    qf = query.select(F.col(query_id).alias("_qid"), *[F.col(f).cast("double").alias(f"_q_{f}") for f in features])
-    return cells.join(qf, "_qid")
-
 
 def knn_join(
-    train: DataFrame,
+    train: DataFrame | None,
     query: DataFrame,
     features: Sequence[str],
     k: int,
@@ -249,56 +37,38 @@ def knn_join(
     train_id: str = "id",
     query_id: str = "qid",
     carry: Sequence[str] = (),
-    pivots: int | None = None,
-    seed: int = 17,
     train_rows: int | None = None,
-    prebuilt: tuple | None = None,
+    prebuilt: NeighborIndex | None = None,
+    reach: float = 1.0,
 ) -> DataFrame:
-    """Exact k nearest training rows of every query row.
+    """k nearest training rows of every query row; exact unless ``reach`` is below 1.
 
     ``train`` and ``query`` hold the same (already standardised, finite)
     feature columns.  Returns (query_id, rank, train_id, distance, *carry),
     rank 1..k ordered by (distance, train_id).  Repeated training rows each
-    count, and a query row may be its own neighbour.  ``prebuilt`` is an
-    (index, assigned) pair from :func:`build_index`, reused across calls that
-    share the training rows (for example the micro-batches of a stream).
+    count, and a query row may be its own neighbour.  ``prebuilt`` is an index
+    from :func:`build_index`, reused across calls that share the training rows
+    (for example the micro-batches of a stream); ``train`` is not read then.
     """
     if k < 1:
         raise ValueError(f"k must be >= 1, got {k}")
-    rows = train.count() if train_rows is None else train_rows
+    rows = prebuilt.size if prebuilt else train.count() if train_rows is None else train_rows
     if k > rows:
         raise ValueError(f"k={k} exceeds the {rows} training rows")
-    if prebuilt is None:
-        index, assigned = build_index(train, features, train_id, p, pivots, seed, rows)
-    else:
-        index, assigned = prebuilt
-    t = assigned.select(
-        F.col(train_id).alias("_tid"),
-        F.col("_pid"),
-        F.col("_ring"),
-        F.col("_dtp"),
-        *[F.col(f).alias(f"_t_{f}") for f in features],
-        *[F.col(c) for c in carry],
+    index = prebuilt or build_index(train, features, train_id, p, rows)
+    asked = query.select(F.col(query_id).alias("_qid"), *[F.col(f).cast("double").alias(f"_q_{f}") for f in features])
+    cells = cells_to_search(asked, index, k, reach)
+    t = index.rows.where(F.col("_copy") < k).select(
+        F.col(train_id).alias("_tid"), "_cell", *[F.col(f).alias(f"_t_{f}") for f in features], *carry
     )
-    qf = [f"_q_{f}" for f in features]
-    dist = minkowski_sql(qf, [f"_t_{f}" for f in features], p)
-    # Phase 1: the k-th distance among the rows of each query's nearest cells
-    # is a true upper bound on its k-th neighbour distance.
-    near = _query_cells(query, query_id, features, index, probe_rows=k)
-    first = near.join(t, ["_pid", "_ring"]).select("_qid", expr(f"{dist} AS _d"))
-    wk = Window.partitionBy("_qid").orderBy("_d")
-    theta = first.withColumn("_r", F.row_number().over(wk)).where(F.col("_r") <= k).groupBy("_qid").agg(
-        F.max("_d").alias("_theta"))
-    # Phase 2: every row that can lie within the bound, by cell and ring.
-    qc = _query_cells(query, query_id, features, index, theta=theta)
-    cand = (
-        qc.join(t, ["_pid", "_ring"])
-        .where(expr("abs(_dtp - _dqp) <= _theta"))
-        .select("_qid", "_tid", expr(f"{dist} AS distance"), "_theta", *carry)
-        .where(expr("distance <= _theta"))
+    dist = minkowski_sql([f"_q_{f}" for f in features], [f"_t_{f}" for f in features], index.p)
+    near = (
+        cells.join(t, "_cell")
+        .select("_qid", "_tid", expr(f"{dist} AS distance"), "_bound", *carry)
+        .where(expr("distance <= _bound"))
     )
     w = Window.partitionBy("_qid").orderBy(F.col("distance"), F.col("_tid"))
-    ranked = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(k))
+    ranked = near.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(k))
     return ranked.select(
         F.col("_qid").alias(query_id),
         F.col("rank").cast("int").alias("rank"),
@@ -354,59 +124,19 @@ def approximate_knn(
     train_id: str = "id",
     query_id: str = "qid",
     carry: Sequence[str] = (),
-    probe_factor: int = 40,
-    pivots: int | None = None,
-    seed: int = 17,
-    min_cells: int = 16,
+    reach: float = 0.5,
 ) -> DataFrame:
-    """Approximate k nearest neighbours: search only the cells nearest the query.
+    """Approximate k nearest neighbours: search only the cells that reach close to the query.
 
-    Each query scans its nearest cells (by distance to their pivots) until
-    they hold ``probe_factor * k`` rows, but ``min_cells`` cells at least: near
-    a border the neighbours lie in other cells, however full the nearest is.
-    No bound is computed and no far cell is touched.
+    Of the cells that an exact search reads, only those within ``reach`` times
+    the bound on the k-th distance are read, so neighbours that lie far over a
+    cell's border can be missed.
     Distances are exact for the returned pairs, and every query gets k rows as
     long as the training set has k rows.
     """
     rows = train.count()
-    if k > rows:
-        raise ValueError(f"k={k} exceeds the {rows} training rows")
-    if pivots is None:
-        pivots = max(1, min(1024, rows // max(64, 4 * k)))
-    index, assigned = build_index(train, features, train_id, p, pivots, seed, rows)
-    t = assigned.select(
-        F.col(train_id).alias("_tid"), "_pid", "_ring", *[F.col(f).alias(f"_t_{f}") for f in features], *carry
-    )
-    qc = _query_cells(query, query_id, features, index, probe_rows=probe_factor * k, min_cells=min_cells)
-    dist = minkowski_sql([f"_q_{f}" for f in features], [f"_t_{f}" for f in features], p)
-    cand = qc.join(t, ["_pid", "_ring"]).select("_qid", "_tid", expr(f"{dist} AS distance"), *carry)
-    w = Window.partitionBy("_qid").orderBy(F.col("distance"), F.col("_tid"))
-    ranked = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(k))
-    return ranked.select(
-        F.col("_qid").alias(query_id),
-        F.col("rank").cast("int").alias("rank"),
-        F.col("_tid").alias(train_id),
-        "distance",
-        *carry,
-    )
-
-
-
-def warn(msg: str) -> None:
-    warnings.warn(msg, stacklevel=2)
-    log.warning(msg)
-
-
-__all__ = [
-    "PivotIndex",
-    "approximate_knn",
-    "build_index",
-    "classify",
-    "knn_join",
-    "neighbor_shares",
-    "resolve_weighting",
-    "weighted_mean",
-]
+    index = build_index(train, features, train_id, p, rows) if k <= rows else None
+    return knn_join(train, query, features, k, p, train_id, query_id, carry, rows, index, reach)
 
 
 def pairwise_distances(

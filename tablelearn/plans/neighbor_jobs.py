@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.vectors import resolve_metric
 from tablelearn.operators import metrics
+from tablelearn.operators.neighbor_index import build_index
 from tablelearn.operators.neighbors import (
     approximate_knn,
-    build_index,
     classify,
     knn_join,
     neighbor_shares,
@@ -169,20 +169,17 @@ def prediction_report(
 
 
 def knn_regress_approx(
-    spark: SparkSession, folder: str, k: int = 10, probe_factor: int = 40, pivots: int | None = None
+    spark: SparkSession, folder: str, k: int = 10, reach: float = 0.5
 ) -> DataFrame:
     """Approximate euclidean kNN regression with equal weights over distinct readings.
 
-    Each probe searches only the cells nearest to it until they hold
-    ``probe_factor * k`` rows, so its work does not grow with the training
-    set; distances of the returned pairs are exact.  With the default of 40
-    about 97% of the returned neighbours are among the exact k nearest on
-    the project tables.
+    Each probe searches only the cells close around it, so its work does not
+    grow with the training set; distances of the returned pairs are exact.
     """
     prep = prepare_readings(spark, folder, "y")
     train = prep.train.dropDuplicates(["reading_id"]).select("reading_id", *FEATURES, F.col("y").alias("neighbor_y"))
     nb = approximate_knn(
-        train, prep.valid_probes, FEATURES, k, 2.0, "reading_id", "probe_id", ["neighbor_y"], probe_factor, pivots
+        train, prep.valid_probes, FEATURES, k, 2.0, "reading_id", "probe_id", ["neighbor_y"], reach
     )
     pred = nb.groupBy("probe_id").agg(F.avg("neighbor_y").alias("prediction"))
     return nb.join(pred, "probe_id").select("probe_id", "rank", "reading_id", "distance", "prediction")

@@ -20,13 +20,13 @@ functions take any streaming DataFrame and trigger, for long-running use.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablelearn.operators import kmeans, tree
-from tablelearn.operators.neighbors import build_index, neighbor_shares, weighted_mean
+from tablelearn.operators.neighbor_index import build_index
+from tablelearn.operators.neighbors import neighbor_shares, weighted_mean
 from tablelearn.operators.scaler import ScalerModel
 from tablelearn.operators.tree import TreeModel
 from tablelearn.operators.validation import vector_reason
@@ -139,19 +139,18 @@ def start_probe_knn_scoring(stream: DataFrame, spark: SparkSession, folder: str,
                             trigger: dict | None = None) -> StreamingQuery:
     """kNN regression of each batch of probes against the static training readings.
 
-    The scaler, the pivot index and the indexed training rows are built once
-    and persisted for the life of the query.
+    The scaler and the index of the training rows are built and stored once,
+    for the life of the query.
     """
     prep = prepare_readings(spark, folder, "y")
     train = neighbor_jobs.neighbor_train(prep, "y")
-    index, assigned = build_index(train, FEATURES, "reading_id", p, rows=prep.rows)
-    assigned = assigned.persist(StorageLevel.MEMORY_AND_DISK)
+    index = build_index(train, FEATURES, "reading_id", p, rows=prep.rows)
 
     def handle(batch: DataFrame, batch_id: int):
         z = prep.scaler.transform(batch, keep=["probe_id", "y"])
         valid = z.where(F.col("x1").isNotNull() & F.col("x2").isNotNull() & F.col("x3").isNotNull()
                         & F.col("x4").isNotNull())
-        nb = neighbor_jobs.neighbors(prep, k, p, "y", prebuilt=(index, assigned), queries=valid)
+        nb = neighbor_jobs.neighbors(prep, k, p, "y", prebuilt=index, queries=valid)
         pred = weighted_mean(neighbor_shares(nb, "probe_id", weighting), "probe_id", "neighbor_y", "prediction")
         write_batch(z.select("probe_id", "y").join(pred, "probe_id", "left").select("probe_id", "prediction", "y"),
                     out, batch_id)

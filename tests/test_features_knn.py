@@ -3,9 +3,12 @@ import math
 import numpy as np
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_same, run_sql
-from tablelearn.operators.neighbors import approximate_knn
+from tablelearn.operators import neighbor_index
+from tablelearn.operators.neighbor_index import build_index, cells_to_search, open_index
+from tablelearn.operators.neighbors import knn_join
 from tablelearn.plans import feature_jobs as fj
 from tablelearn.plans import feature_sql as fs
 from tablelearn.plans import neighbor_jobs as nj
@@ -72,7 +75,7 @@ def test_knn_worked_example(spark):
         "id long, a double, b double, y double",
     )
     query = spark.createDataFrame([(100, 0.0, 0.0), (101, 1.0, 0.0)], "qid long, a double, b double")
-    nb = knn_join(train, query, ["a", "b"], 2, 2.0, carry=["y"], pivots=2)
+    nb = knn_join(train, query, ["a", "b"], 2, 2.0, carry=["y"])
     got = {(r["qid"], r["rank"]): (r["id"], r["distance"]) for r in nb.collect()}
     assert got[(100, 1)] == (0, 1.0) and got[(100, 2)] == (1, 2.0)
     expected = {"equal": 15.0, "inverse": 13.333333, "exponential": 12.689414}
@@ -111,12 +114,62 @@ def test_approximate_knn_recall_and_true_distances(spark, sf001):
     assert np.allclose(common[0].to_numpy(), common[1].to_numpy(), rtol=1e-12)
 
 
-def test_approximate_knn_keeps_its_recall_when_one_cell_holds_enough_rows(spark):
-    rows = np.random.default_rng(3).normal(size=(9000, 4))
-    columns = ["a", "b", "c", "d"]
-    train = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(rows)], "id long, a double, b double, c double, d double")
+def points(spark, count, seed=3):
+    """Made-up points of four numbers, denser in the middle, as an array and a table."""
+    rows = np.random.default_rng(seed).normal(size=(count, 4))
+    return rows, spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(rows)], "id long, a double, b double, c double, d double")
+
+
+COLUMNS = ["a", "b", "c", "d"]
+
+
+def test_approximate_knn_keeps_its_recall_over_many_cells(spark):
+    rows, train = points(spark, 9000)
+    index = build_index(train, COLUMNS, "id", 2.0, leaf=32)
+    assert index.cells.count() > 200
     query = train.where("id % 90 = 0").withColumnRenamed("id", "qid")
-    found = approximate_knn(train, query, columns, 10, pivots=15, probe_factor=10).toPandas()
+    found = knn_join(None, query, COLUMNS, 10, prebuilt=index, reach=0.5).toPandas()
     kth = [np.sort(np.linalg.norm(rows - rows[q], axis=1))[9] for q in found.qid]
     assert len(found) == 1000
     assert (found.distance.to_numpy() <= np.array(kth) + 1e-12).mean() >= 0.9
+    asked = query.select(F.col("qid").alias("_qid"), *[F.col(c).alias(f"_q_{c}") for c in COLUMNS])
+    assert cells_to_search(asked, index, 10, 0.5).count() < 0.2 * 100 * index.cells.count()
+
+
+@pytest.mark.parametrize("p", [1.0, 2.0, 3.0])
+def test_exact_knn_equals_brute_force_with_copies(spark, monkeypatch, p):
+    monkeypatch.setattr(neighbor_index, "CHUNK", 300)  # deal coarse cells out to several tasks
+    rows, train = points(spark, 2000)
+    copies = train.where("id = 5").select(F.explode(F.sequence(F.lit(5000), F.lit(5999))).alias("id"), *COLUMNS)
+    train = train.union(copies).union(train.where("id = 7"))
+    query = train.where("id % 100 = 5 or id = 7").dropDuplicates(["id"]).withColumnRenamed("id", "qid").where("qid <= 5100")
+    far = spark.createDataFrame([(-1, 90.0, -90.0, 0.0, 1.0)], query.schema)
+    index = build_index(train, COLUMNS, "id", p, leaf=16)
+    found = knn_join(None, query.union(far), COLUMNS, 12, prebuilt=index).toPandas().sort_values(["qid", "rank"])
+    table = train.toPandas()
+    for q in query.union(far).toPandas().itertuples(index=False):
+        d = (np.abs(table[COLUMNS].to_numpy() - np.array(q[1:], float)) ** p).sum(axis=1) ** (1 / p)
+        want = sorted(zip(d.round(9), table.id))[:12]
+        mine = found[found.qid == q.qid]
+        assert list(mine.id) == [i for _, i in want]
+        assert np.allclose(mine.distance, [x for x, _ in want])
+
+
+def test_rows_compared_for_a_query_hardly_grow_with_the_table(spark):
+    compared = []
+    for count in (5000, 50_000):
+        _, train = points(spark, count)
+        index = build_index(train, COLUMNS, "id", 2.0)
+        _, queries = points(spark, 200, seed=4)
+        asked = queries.select(F.col("id").alias("_qid"), *[F.col(c).alias(f"_q_{c}") for c in COLUMNS])
+        compared.append(cells_to_search(asked, index, 10).agg(F.sum("_n")).first()[0] / 200)
+    assert compared[1] < 2.5 * compared[0]  # of ten times the rows
+
+
+def test_a_stored_index_is_found_again(spark, tmp_path):
+    _, train = points(spark, 500)
+    build_index(train, COLUMNS, "id", 3.0, path=f"{tmp_path}/index")
+    index = open_index(spark, f"{tmp_path}/index")
+    query = train.where("id < 5").withColumnRenamed("id", "qid")
+    again = knn_join(None, query, COLUMNS, 3, prebuilt=index).collect()
+    assert sorted(again) == sorted(knn_join(train, query, COLUMNS, 3, 3.0).collect())

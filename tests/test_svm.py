@@ -50,9 +50,9 @@ def test_svm_worked_example(spark):
 def test_svm_kkt_conditions(spark, sf0001, kernel):
     prep, model, state = sj.fit_readings(spark, sf0001, kernel, 1.0, degree=2, offset=1.0, eps=1e-4, q=64)
     assert model.converged
-    train = sj.training_rows(prep).toPandas().sort_values("_rid")
-    st = state.toPandas().sort_values("_rid")
-    X, y, a = train[FEATURES].to_numpy(), train.label.to_numpy(float), st.alpha.to_numpy()
+    rows = state.toPandas()
+    assert len(rows) == prep.rows
+    X, y, a = rows[FEATURES].to_numpy(), rows.label.to_numpy(float), rows.alpha.to_numpy()
     K = model.kernel.block(X, X)
     f = K @ (a * y) + model.bias
     assert (a >= -1e-12).all() and (a <= 1 + 1e-12).all()
