@@ -3,8 +3,9 @@
 A suffix array over all texts would have to hold them all at once.  Instead,
 neighbouring windows of a text that share their smallest k-mer hash travel
 together as a stretch, and equal windows always meet under that hash.
-Stretches that are equal as a whole are settled by their hashes; only where texts begin to
-differ do the bytes themselves go into the suffix array of a small shard.
+Stretches that are equal as a whole are settled by their hashes, 128 bits of
+them; only where texts begin to differ do the bytes themselves go into the
+suffix array of a small shard.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ SHARD_BYTES = 16 << 20
 SUFFIX_STRETCHES, CROWD = 8000, 1000
 
 _BYTES = scrambled(np.arange(1, 257, dtype=np.uint64))
-_SENT = {"keys": 5, "contexts": 5, "docs": 8, "places": 5, "counts": 1}
+#: Bytes sent of each number; equal stretches agree in the first three.
+_SENT = {"keys": 5, "contexts": 8, "checks": 3, "docs": 8, "places": 5, "counts": 1}
 _SETTLED = {"span_docs": 8, "span_starts": 5, "span_ends": 5}
 
 
@@ -44,12 +46,12 @@ def merged(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.n
 
 
 def stretches(texts: list[bytes], window: int) -> tuple[np.ndarray, ...]:
-    """For each stretch: key, hash of its whole content, its text, first byte there and number of windows."""
+    """For each stretch: key, two hashes of its whole content, its text, first byte there and number of windows."""
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     joined = np.frombuffer(b"".join(texts), np.uint8)
     if len(joined) < window:
         none = np.zeros(0, np.int64)
-        return none.astype(np.uint64), none.astype(np.uint64), none, none, none
+        return *(none.astype(np.uint64) for _ in range(3)), none, none, none
     sums = prefix_sums(_BYTES[joined])
     keys = sliding_minimum(window_hashes(sums, KMER), window - KMER + 1)
     ends = np.cumsum(sizes)
@@ -60,14 +62,18 @@ def stretches(texts: list[bytes], window: int) -> tuple[np.ndarray, ...]:
     keys, text, first = keys[at], text[at], inside[at]
     edges = window_hashes(sums, window)
     whole = scrambled(edges[first] + scrambled(edges[first + counts - 1] + counts.astype(np.uint64)))
-    return keys, whole, text.astype(np.int64), first - (ends - sizes)[text], counts
+    # a stretch has at most 2 * window - KMER bytes, which its first and its last half of that many cover
+    half = window - KMER // 2
+    parts = window_hashes(sums, half)
+    check = scrambled(parts[first] + scrambled(parts[first + counts - 1 + window - half]))
+    return keys, whole, check, text.astype(np.int64), first - (ends - sizes)[text], counts
 
 
-def _earlier_copy(keys: np.ndarray, contexts: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _earlier_copy(keys: np.ndarray, contexts: np.ndarray, checks: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order of the stretches by key, content and document, and whether a smaller document has the same stretch."""
-    order = np.lexsort((docs, contexts, keys))
-    k, c, d = keys[order], contexts[order], docs[order]
-    new = np.concatenate(([True], (k[1:] != k[:-1]) | (c[1:] != c[:-1])))[: len(order)]
+    order = np.lexsort((docs, checks, contexts, keys))
+    k, c, e, d = keys[order], contexts[order], checks[order], docs[order]
+    new = np.concatenate(([True], (k[1:] != k[:-1]) | (c[1:] != c[:-1]) | (e[1:] != e[:-1])))[: len(order)]
     least = d[np.flatnonzero(new)][np.cumsum(new) - 1] if len(order) else d
     return order, d > least
 
@@ -86,9 +92,9 @@ def compare_stretches(docs: DataFrame, window: int) -> DataFrame:
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", 2 << 20):
             ids = part["doc_id"].to_numpy(zero_copy_only=False)
-            keys, whole, text, place, counts = stretches([t or b"" for t in utf8_rows(part["text"])], window)
+            keys, whole, check, text, place, counts = stretches([t or b"" for t in utf8_rows(part["text"])], window)
             owner = ids[text]
-            order, later = _earlier_copy(keys, whole, owner)
+            order, later = _earlier_copy(keys, whole, check, owner)
             # what a smaller document of this very task has need not travel
             done, left = order[later], np.sort(order[~later])
             spans = merged(owner[done], place[done], place[done] + counts[done] - 1 + window)
@@ -97,7 +103,7 @@ def compare_stretches(docs: DataFrame, window: int) -> DataFrame:
             span_shard = spans[0] % shards
             spans = [x[np.argsort(span_shard, kind="stable")] for x in spans]
             numbers = np.union1d(shard, span_shard)
-            sent = [keys[left] // np.uint64(shards), whole[left], owner[left], place[left], counts[left]]
+            sent = [keys[left] // np.uint64(shards), whole[left], check[left], owner[left], place[left], counts[left]]
             bounds = np.searchsorted(shard[by], [numbers, numbers + 1])
             span_bounds = np.searchsorted(np.sort(span_shard), [numbers, numbers + 1])
             columns = [[narrow(x[s:e], n) for s, e in bounds.T] for x, n in zip(sent, _SENT.values(), strict=True)]
@@ -108,14 +114,14 @@ def compare_stretches(docs: DataFrame, window: int) -> DataFrame:
         def read(name: str, size: int) -> np.ndarray:
             return np.concatenate([widen(x, size) for x in table[name].to_pylist()])
 
-        keys, whole, docs, place, counts = (read(*x) for x in _SENT.items())
+        keys, whole, checks, docs, place, counts = (read(*x) for x in _SENT.items())
         docs, place, end = docs.view(np.int64), place.view(np.int64), (place + counts).view(np.int64) - 1 + window
-        order, later = _earlier_copy(keys, whole, docs)
+        order, later = _earlier_copy(keys, whole, checks, docs)
         done = order[later]
         spans = [np.concatenate((x[done], read(*y).view(np.int64))) for x, y in zip((docs, place, end), _SETTLED.items(), strict=True)]
         # of each key, the first documents of at least two different stretches remain
         open_ = order[~later]
-        k, c, d = keys[open_], whole[open_], docs[open_]
+        k, d = keys[open_], docs[open_]
         new = np.flatnonzero(np.concatenate(([True], k[1:] != k[:-1]))[: len(k)])
         sizes = np.diff(np.append(new, len(k)))
         differ = np.maximum.reduceat(d, new) != np.minimum.reduceat(d, new) if len(new) else np.zeros(0, bool)

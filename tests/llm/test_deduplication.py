@@ -127,7 +127,7 @@ def test_equal_windows_are_dealt_alike():
     r = np.random.default_rng(4)
     phrases = [bytes(r.integers(97, 100, n).tolist()) for n in (5, 20, 30, 45, 60, 90)]
     text = b"".join(phrases[i] for i in r.integers(0, 6, 400)) + b"a" * 200
-    _, _, _, places, counts = repeated_bytes.stretches([text], 50)
+    *_, places, counts = repeated_bytes.stretches([text], 50)
     known_by, dealt = {}, []
     for place, count in zip(places.tolist(), counts.tolist(), strict=True):
         for a, b, known in repeated_bytes.by_surroundings(text[place : place + count + 49], 50):
