@@ -7,11 +7,10 @@ own ``batch_id`` partition.  The query checkpoint records the source offsets,
 so a stopped query restarts where it left off and a replayed batch only
 rewrites its own partition.
 
-Session streams keep, per micro-batch, the latest delivery of each visit.
-The current state is the latest version per visit over all batches (later
-``received_at`` wins, exact repeats change nothing), read with one hash
-aggregate keyed by visit_id; this is the upsert, and a labelled latest version
-removes a visit from the unlabelled predictions.
+Session streams keep one row for each visit in a keyed table that every batch
+upserts: a later ``received_at`` replaces a row, exact repeats change nothing,
+and a labelled latest version takes a visit out of the unlabelled predictions.
+Reading a result reads the current rows only, not what earlier batches wrote.
 
 Each ``stream_*`` function runs its query until the available input is
 processed (``availableNow``) and returns the final result; the ``start_*``
@@ -33,6 +32,7 @@ from tablelearn.operators.validation import vector_reason
 from tablelearn.plans import kmeans_jobs, neighbor_jobs, tree_jobs
 from tablelearn.plans.prepare import FEATURES, SHAPE_FEATURES, SHAPE_WIDTH, prepare_readings
 from tablelearn.session import fresh_dir
+from tablelearn.sources.keyed_table import KeyedTable
 from tablelearn.sources.tables import VISIT_COLUMNS
 from tablelearn.streaming.sources import read_batches, read_stream, run_available, write_batch
 from tablelearn.functions.vectors import array_columns
@@ -56,6 +56,11 @@ def latest_per_visit(df: DataFrame, columns) -> DataFrame:
         "visit_id", *[F.col(f"_v.{c}").alias(c) for c in cols])
 
 
+def visit_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The keyed table in which a stream keeps the latest version of each visit."""
+    return KeyedTable(spark, path, "visit_id", "received_at")
+
+
 # ----------------------------------------------------------------------------- session scoring
 
 VISIT_SCORES = "visit_id long, received_at timestamp, labelled boolean, prediction string"
@@ -68,16 +73,17 @@ def start_visit_scoring(stream: DataFrame, model: TreeModel, out: str, checkpoin
     def handle(batch: DataFrame, batch_id: int):
         latest = latest_per_visit(batch, VISIT_COLUMNS)
         scored = tree.predict(model, latest, keep=["visit_id", "received_at", "subscription"])
-        write_batch(scored.select("visit_id", "received_at", F.col("subscription").isNotNull().alias("labelled"),
-                                  "prediction"), out, batch_id)
+        scored = scored.select("visit_id", "received_at", F.col("subscription").isNotNull().alias("labelled"), "prediction")
+        visit_table(scored.sparkSession, out).upsert(scored, batch_id)
 
     return _start(stream, handle, checkpoint, trigger)
 
 
 def visit_scoring_result(spark: SparkSession, out: str) -> DataFrame:
     """visit_id, received_at and prediction of every visit whose latest version is unlabelled."""
-    rows = read_batches(spark, out, VISIT_SCORES)
-    cur = latest_per_visit(rows, ["visit_id", "received_at", "labelled", "prediction"])
+    cur = visit_table(spark, out).read()
+    if cur is None:
+        cur = spark.createDataFrame([], VISIT_SCORES)
     return cur.where(~F.col("labelled")).select("visit_id", "received_at", "prediction")
 
 
@@ -99,16 +105,16 @@ VISIT_LABELS = "visit_id long, received_at timestamp, started_at timestamp, subs
 def start_class_distribution(stream: DataFrame, out: str, checkpoint: str,
                              trigger: dict | None = None) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int):
-        write_batch(latest_per_visit(batch, ["visit_id", "received_at", "started_at", "subscription"]), out,
-                    batch_id)
+        visit_table(batch.sparkSession, out).upsert(batch.select("visit_id", "received_at", "started_at", "subscription"), batch_id)
 
     return _start(stream, handle, checkpoint, trigger)
 
 
 def class_distribution_result(spark: SparkSession, out: str) -> DataFrame:
     """day, subscription, sessions and share of the day's labelled sessions, over latest versions."""
-    rows = read_batches(spark, out, VISIT_LABELS)
-    cur = latest_per_visit(rows, ["visit_id", "received_at", "started_at", "subscription"])
+    cur = visit_table(spark, out).read()
+    if cur is None:
+        cur = spark.createDataFrame([], VISIT_LABELS)
     daily = cur.where(F.col("subscription").isNotNull()).groupBy(
         utc_day(F.col("started_at")).alias("day"), "subscription").agg(F.count(F.lit(1)).alias("sessions"))
     from pyspark.sql import Window

@@ -52,3 +52,42 @@ def test_current_version_upsert_law(spark):
     later = base + [(1, 7, t(1), t(5), "b", "UK", 1, 6, None)]
     cur = {r["visit_id"]: r for r in current_versions(spark.createDataFrame(later, cols)).collect()}
     assert cur[1]["subscription"] is None and cur[1]["referrer"] == "b" and cur[1]["versions"] == 3
+
+
+def test_late_versions_rewrite_only_their_buckets(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tablelearn.sources import tables
+
+    deliveries = tables.visits(spark, sf0001)
+    late = F.col("received_at") >= "2026-05-01"
+    deliveries.where(~late).write.parquet(f"{tmp_path}/visits.parquet")
+    first = vj.visits_current_version(spark, str(tmp_path), f"{tmp_path}/current")
+    assert first.count() == deliveries.where(~late).select("visit_id").distinct().count()
+
+    table = vj.KeyedTable(spark, f"{tmp_path}/current", "visit_id", "received_at")
+    few = deliveries.where(late).orderBy("visit_id").limit(3)
+    touched = table.upsert(few)
+    assert 1 <= len(touched) <= 3
+    written = spark.read.parquet(f"{tmp_path}/current/rows").groupBy("generation").agg(F.collect_set("bucket")).collect()
+    assert {g: len(b) for g, b in written} == {0: 32, 1: len(touched)}
+    table.upsert(deliveries.where(late))
+    table.upsert(deliveries.where("visit_id % 7 = 0"))  # old versions and repeats change nothing
+    assert table.upsert(deliveries.limit(0)) == []
+    assert_same(table.read().select(*first.columns), run_sql(sf0001, vs.VISITS_CURRENT_VERSION_SQL))
+
+
+def test_a_broken_off_upsert_changes_nothing(spark, tmp_path):
+    import datetime as dt
+
+    schema = "visit_id long, received_at timestamp, v int"
+    table = vj.KeyedTable(spark, f"{tmp_path}/t", "visit_id", "received_at", buckets=4)
+    assert table.read() is None
+    table.upsert(spark.createDataFrame([(i, dt.datetime(2026, 1, 1), 0) for i in range(9)], schema), 0)
+    new = spark.createDataFrame([(i, dt.datetime(2026, 1, 2), 1) for i in range(3)], schema)
+    # files without the list that makes them valid, as an upsert leaves them that ends too early
+    new.selectExpr("*", "array(received_at) as _seen", "0 as bucket").write.partitionBy("bucket").parquet(f"{tmp_path}/t/rows/generation=1")
+    assert {r.v for r in table.read().collect()} == {0}
+    table.upsert(new, 1)
+    assert table.upsert(new.withColumn("v", new.v + 1), 1) == []  # this generation is there already
+    assert {r.visit_id: (r.v, r.versions) for r in table.read().collect()} == {i: (1, 2) if i < 3 else (0, 1) for i in range(9)}
