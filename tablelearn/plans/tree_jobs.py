@@ -17,6 +17,7 @@ from tablelearn.operators import metrics, tree
 from tablelearn.operators.tree import TreeModel
 from tablelearn.plans.prepare import FEATURES, training_readings
 from tablelearn.plans.visit_jobs import training_sessions
+from tablelearn.session import shared_dir
 from tablelearn.sources import tables
 from tablelearn.sources.csv_exports import parse_exports
 from tablelearn.sources.visits import current_versions
@@ -63,12 +64,15 @@ def _root_candidates(spark, folder, min_samples_leaf=1):
     feats = tree.resolve_features(train, SESSION_FEATURES)
     base = train.select(*SESSION_FEATURES, F.col("subscription").alias("_label")).withColumn(
         "_node", F.lit(0).cast("long"))
+    # The visits are merged once for all the passes over them.
+    shared_dir(spark)
+    base = base.checkpoint()
     labels = tuple(sorted(r[0] for r in base.select("_label").distinct().collect()))
     if not labels:
         raise ValueError("no labelled sessions")
     totals = base.groupBy("_node").agg(*tree._class_columns(labels)).collect()
     tf = tree._totals_frame(spark, {0: [int(totals[0][f"_c{c}"]) for c in range(len(labels))]}, len(labels))
-    bounds = tree.bucket_bounds(base, feats)
+    bounds = tree.bucket_bounds(base, feats, tree.bucket_count(sum(totals[0][f"_c{c}"] for c in range(len(labels)))))
     cand = tree.candidates(base, feats, labels, tf, bounds, min_samples_leaf)
     return cand, labels, feats
 

@@ -243,3 +243,18 @@ def test_level_join_routing_equals_path_case(spark, sf0001, monkeypatch):
     monkeypatch.setattr(tree, "PATH_CASE_MAX_LEAVES", 1)
     b = tree.predict(model, current, keep=["visit_id"]).toPandas().sort_values("visit_id").reset_index(drop=True)
     assert a.equals(b)
+
+
+def test_values_find_their_range_among_many(spark):
+    bounds = [float(b) for b in range(0, 1000, 5)]
+    found = spark.range(-3, 1010).selectExpr("id", f"{tree._bucket_sql(bounds, 'id')} as n").collect()
+    assert all(n == sum(v >= b for b in bounds) for v, n in found)
+
+
+def test_partition_follows_the_best_split(spark, sf0001):
+    best = tj.tree_best_split(spark, sf0001).first()
+    sessions = tj.training_sessions(spark, sf0001).toPandas().set_index("visit_id")
+    got = tj.tree_partition(spark, sf0001).toPandas().set_index("visit_id").branch
+    column = sessions.loc[got.index, best.feature]
+    want = column == best.value if column.dtype == object else column >= float(best.value)
+    assert len(got) == len(sessions) and (got == want.fillna(False)).all() and got.nunique() == 2
