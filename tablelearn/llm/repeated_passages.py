@@ -50,7 +50,10 @@ def stretches(texts: list[bytes | None], window: int, kmer: int) -> tuple[np.nda
 
 
 def repeated_spans(docs: DataFrame, window: int = 35, kmer: int = 10) -> DataFrame:
-    """Word spans (row_key, start, end) of ``docs`` (row_key, text) that repeated windows cover; spans may touch or overlap.
+    """Word spans (doc, mark, start, end) of ``docs`` (doc, mark, text) that repeated windows cover; spans may touch or overlap.
+
+    Windows count as equal if their own hashes and those of their smallest
+    k-mers agree, 64 bits each.
 
     Equal stretches of one task travel once, with the list of their places,
     so a passage that very many documents share stays small.
@@ -61,20 +64,20 @@ def repeated_spans(docs: DataFrame, window: int = 35, kmer: int = 10) -> DataFra
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", 4 << 20):
-            row_keys = part["row_key"].to_numpy()
+            docs, marks = part["doc"].to_numpy(), part["mark"].to_numpy()
             keys, text, place, counts, edges = stretches(utf8_rows(part["text"]), window, kmer)
             if not len(keys):
                 continue
             begin = np.cumsum(counts) - counts
             # the first and the last edge of a stretch hold all its words
             same = scrambled(edges[begin] + scrambled(edges[begin + counts - 1] + counts.astype(np.uint64)))
-            order = np.lexsort((same, (keys % np.uint64(shards))))
+            order = np.lexsort((same, keys, (keys % np.uint64(shards))))
             shard = (keys % np.uint64(shards))[order]
-            fresh = np.concatenate(([True], (same[order][1:] != same[order][:-1]) | (shard[1:] != shard[:-1])))
+            fresh = np.concatenate(([True], (same[order][1:] != same[order][:-1]) | (keys[order][1:] != keys[order][:-1])))
             heads = np.flatnonzero(fresh)
             copies = np.diff(np.append(heads, len(order)))
             firsts = np.flatnonzero(np.concatenate(([True], shard[1:] != shard[:-1])))
-            columns: list[list] = [[] for _ in range(7)]
+            columns: list[list] = [[] for _ in range(8)]
             for s, e in zip(firsts, np.append(firsts[1:], len(order)), strict=True):
                 a, b = np.searchsorted(heads, [s, e])
                 own, all_places = order[heads[a:b]], order[s:e]
@@ -82,9 +85,10 @@ def repeated_spans(docs: DataFrame, window: int = 35, kmer: int = 10) -> DataFra
                     int(shard[s]),
                     keys[own].tobytes(),
                     counts[own].astype(np.uint16).tobytes(),
-                    narrow(edges[ranges(begin[own], counts[own])], 6),
+                    narrow(edges[ranges(begin[own], counts[own])], 8),
                     copies[a:b].astype(np.uint32).tobytes(),
-                    row_keys[text[all_places]].tobytes(),
+                    docs[text[all_places]].tobytes(),
+                    marks[text[all_places]].astype(np.uint32).tobytes(),
                     place[all_places].astype(np.uint32).tobytes(),
                 )
                 for column, value in zip(columns, values, strict=True):
@@ -95,12 +99,15 @@ def repeated_spans(docs: DataFrame, window: int = 35, kmer: int = 10) -> DataFra
 
     def count(table: pa.Table) -> pa.Table:
         joined = [b"".join(c.to_pylist()) for c in table.columns[1:]]
-        hashes = np.concatenate([widen(x, 6) for x in table["edges"].to_pylist()])
+        hashes = np.concatenate([widen(x, 8) for x in table["edges"].to_pylist()])
         keys, counts = np.frombuffer(joined[0], np.uint64), np.frombuffer(joined[1], np.uint16).astype(np.int64)
         copies = np.frombuffer(joined[3], np.uint32).astype(np.int64)
-        row_key, place = np.frombuffer(joined[4], np.int64), np.frombuffer(joined[5], np.uint32).astype(np.int64)
-        edges = scrambled(hashes + np.repeat(scrambled(keys), counts))
-        _, which = np.unique(edges, return_inverse=True)
+        doc, mark, place = (np.frombuffer(x, t).astype(np.int64) for x, t in zip(joined[4:], (np.int64, np.uint32, np.uint32), strict=True))
+        keys = np.repeat(keys, counts)
+        order = np.lexsort((hashes, keys))
+        new = np.concatenate(([True], (hashes[order][1:] != hashes[order][:-1]) | (keys[order][1:] != keys[order][:-1])))
+        which = np.empty(len(order), np.int64)
+        which[order] = np.cumsum(new) - 1
         repeated = np.bincount(which, np.repeat(copies, counts))[which] > 1
         # runs of repeated edges within a stretch, then one span for each place of the stretch
         stretch = np.repeat(np.arange(len(counts)), counts)
@@ -112,13 +119,13 @@ def repeated_spans(docs: DataFrame, window: int = 35, kmer: int = 10) -> DataFra
         at = ranges((np.cumsum(copies) - copies)[owner], times)
         start = place[at] + np.repeat(offset[opens], times)
         end = place[at] + np.repeat(offset[closes], times) + window
-        return pa.table({"row_key": row_key[at], "start": start, "end": end})
+        return pa.table({"doc": doc[at], "mark": mark[at], "start": start, "end": end})
 
     packed = docs.mapInArrow(send, ", ".join(f"{f} {'long' if f == 'shard' else 'binary'}" for f in _FIELDS))
-    return packed.groupBy("shard").applyInArrow(count, "row_key long, start long, end long")
+    return packed.groupBy("shard").applyInArrow(count, "doc long, mark long, start long, end long")
 
 
-_FIELDS = ["shard", "keys", "counts", "edges", "copies", "row_keys", "places"]
+_FIELDS = ["shard", "keys", "counts", "edges", "copies", "docs", "marks", "places"]
 
 
 def remove_repeated(docs: DataFrame, window: int = 35, kmer: int = 10) -> DataFrame:
@@ -131,12 +138,14 @@ def remove_repeated(docs: DataFrame, window: int = 35, kmer: int = 10) -> DataFr
     """
     shared_dir(docs.sparkSession)
     ship_package(docs.sparkSession)
-    keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    # Rows without an id, or with one that others have too, are told apart by their texts.
+    own = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("doc")
+    keyed = docs.select(F.col("doc_id").cast("long"), "text", own, F.coalesce(F.crc32("text"), F.lit(0)).alias("mark"))
     spans = (
-        repeated_spans(keyed.select("row_key", "text"), window, kmer)
-        .groupBy("row_key")
+        repeated_spans(keyed.select("doc", "mark", "text"), window, kmer)
+        .groupBy("doc", "mark")
         .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-        .select("row_key", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"))
+        .select("doc", "mark", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"))
     )
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,5 +166,5 @@ def remove_repeated(docs: DataFrame, window: int = 35, kmer: int = 10) -> DataFr
                 [part["doc_id"], *numbers, pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"]
             )
 
-    joined = keyed.join(spans, "row_key", "left").select("doc_id", "text", "starts", "ends")
+    joined = keyed.join(spans, ["doc", "mark"], "left").select("doc_id", "text", "starts", "ends")
     return joined.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")

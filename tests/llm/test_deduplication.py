@@ -59,6 +59,14 @@ def test_repeated_passages_match_brute_force(spark, corpus):
         assert r.kept == " ".join(x for j, x in enumerate(w) if j not in gone)
 
 
+def test_rows_without_an_id_or_with_a_shared_one_keep_their_own_words(spark, prose):
+    shared = prose("shared", 40)
+    rows = [(1, f"{prose(1, 50)} {shared}"), (1, shared), (None, f"{shared} {prose(2, 60)}"), (None, prose(3, 70)), (1, prose(4, 9))]
+    found = repeated_passages.remove_repeated(spark.createDataFrame(rows, SCHEMA)).collect()
+    want = [(1, prose(1, 50)), (1, ""), (None, prose(2, 60)), (None, prose(3, 70)), (1, prose(4, 9))]
+    assert sorted(((r.doc_id, r.kept) for r in found), key=str) == sorted(want, key=str)
+
+
 def test_suffix_array_is_sorted():
     r = np.random.default_rng(1)
     for size in [0, 1, 2, *r.integers(3, 80, 300)]:
