@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelearn.operators import tree
+from tablelearn.plans.outputs import written
 from tablelearn.plans.tree_jobs import SESSION_FEATURES, SESSION_TREE
 from tablelearn.sources import tables
 from tablelearn.sources.visits import current_versions, labelled
@@ -35,7 +36,7 @@ def subscription_tree_backtest(spark: SparkSession, folder: str, out_dir: str |
 
     For every month a tree is grown on the labelled versions known when it
     began, and predicts the sessions that started in it.  All trees grow
-    together.  With ``out_dir`` the accuracy of each month is written there.
+    together.  With ``out_dir``, the result and each month's accuracy are written there.
     """
     deliveries = tables.visits(spark, folder)
     scored = labelled(current_versions(deliveries, with_versions=False)).withColumn("_month", month_number(F.col("started_at")))
@@ -55,9 +56,7 @@ def subscription_tree_backtest(spark: SparkSession, folder: str, out_dir: str |
     found = tree.predict(model, asked, keep=["_month", "subscription"], tree="_tree").where(F.col("prediction").isNotNull())
     month = F.make_date((F.col("_month") / 12).cast("int"), (F.col("_month") % 12 + 1).cast("int"), F.lit(1)).alias("month")
     result = found.groupBy(month, "subscription", "prediction").agg(F.count("*").alias("sessions"))
-    if out_dir is not None:
-        backtest_accuracy(result).write.mode("overwrite").parquet(f"{out_dir}/accuracy")
-    return result
+    return written(out_dir, "sessions", result, accuracy=backtest_accuracy)
 
 
 def backtest_accuracy(result: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tablelearn.operators import kmeans
 from tablelearn.operators.kmeans import KMeansModel, KMeansState
 from tablelearn.operators.scaler import ScalerModel
+from tablelearn.plans.outputs import written
 from tablelearn.plans.prepare import SHAPE_FEATURES, PreparedShapes, prepare_shapes, unrolled_shapes
 from tablelearn.session import fresh_dir
 
@@ -130,21 +131,17 @@ def kmeans_clustering_job(spark: SparkSession, folder: str, k: int = K, seed: in
                           out_dir: str | None = None) -> DataFrame:
     """Nearest and second-nearest final centroid of every valid shape.
 
-    With ``out_dir`` the job also writes the quarantined shapes, the final
-    centroids, the inertia history and a one-row report (silhouette, sizes).
+    With ``out_dir``, the result, the quarantined shapes, the final centroids,
+    the inertia history and a summary of the clusters are written there.
     """
     prep = _prepared(spark, folder)
     model = fit_shapes(prep, k, seed)
     assigned = kmeans.assign(prep.shapes, SHAPE_FEATURES, model.centroids, keep=["shape_id"]).select(
         "shape_id", "cluster", "distance", "runner_up", "runner_up_distance"
     )
-    if out_dir is not None:
-        _, bad = unrolled_shapes(spark, folder)
-        bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-        model.centroid_frame(spark).write.mode("overwrite").parquet(f"{out_dir}/centroids")
-        model.history_frame(spark).write.mode("overwrite").parquet(f"{out_dir}/inertia_history")
-        kmeans.summary(spark, assigned, model.centroids).write.mode("overwrite").parquet(f"{out_dir}/summary")
-    return assigned
+    return written(out_dir, "clusters", assigned, quarantine=unrolled_shapes(spark, folder)[1],
+                   centroids=model.centroid_frame(spark), inertia_history=model.history_frame(spark),
+                   summary=lambda a: kmeans.summary(spark, a, model.centroids))
 
 
 def kmeans_elbow(spark: SparkSession, folder: str, ks=range(10, 101, 10), seed: int = SEED) -> DataFrame:
@@ -173,7 +170,7 @@ def kmeans_elbow(spark: SparkSession, folder: str, ks=range(10, 101, 10), seed:
 
 
 def save_state(spark: SparkSession, path: str, state: KMeansState, settings: dict) -> None:
-    """Write centroids, sizes, history and the settings they belong to (overwrites ``path``)."""
+    """Write centroids, sizes, history and the settings they belong to, beside earlier states in ``path``."""
     rec = {
         "settings": settings,
         "centroids": [list(c) for c in state.centroids],
@@ -182,11 +179,12 @@ def save_state(spark: SparkSession, path: str, state: KMeansState, settings: dic
         "stopped": state.stopped,
         "history": [list(h) for h in state.history],
     }
-    spark.createDataFrame([(json.dumps(rec),)], "state string").coalesce(1).write.mode("overwrite").text(path)
+    spark.createDataFrame([(json.dumps(rec),)], "state string").coalesce(1).write.mode("append").text(path)
 
 
 def load_state(spark: SparkSession, path: str, settings: dict) -> KMeansState:
-    rec = json.loads(spark.read.text(path).first()["value"])
+    """The state in ``path`` that got farthest."""
+    rec = max((json.loads(r["value"]) for r in spark.read.text(path).collect()), key=lambda s: s["iterations"])
     if rec["settings"] != json.loads(json.dumps(settings)):
         raise ValueError(f"saved k-means state has settings {rec['settings']}, not {settings}")
     return KMeansState(

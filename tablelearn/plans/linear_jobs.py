@@ -17,8 +17,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.operators import linear
+from tablelearn.operators import linear, metrics
 from tablelearn.operators.linear import LinearModel
+from tablelearn.plans.outputs import written
 from tablelearn.plans.prepare import FEATURES, Prepared, prepare_readings
 from tablelearn.session import fresh_dir
 
@@ -111,10 +112,24 @@ def linreg_fit(spark: SparkSession, folder: str) -> DataFrame:
     return model.fit_frame(spark)
 
 
-def linear_regression_job(spark: SparkSession, folder: str) -> DataFrame:
-    """probe_id, prediction and y for every probe under the fitted ridge model."""
+def linear_regression_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """probe_id, prediction and y for every probe under the fitted ridge model.
+
+    With ``out_dir``, predictions, coefficients and quality are written there.
+    """
     prep, model = fit_model(spark, folder, "linear")
-    return predictions(prep, model).select("probe_id", F.col("value").alias("prediction"), "y")
+    return _linear_outputs(spark, prep, model, out_dir)
+
+
+def _linear_outputs(spark: SparkSession, prep: Prepared, model: LinearModel, out_dir: str | None) -> DataFrame:
+    out = predictions(prep, model).select("probe_id", F.col("value").alias("prediction"), "y")
+    return written(out_dir, "predictions", out, coefficients=model.fit_frame(spark), quality=metrics.r2)
+
+
+def _logistic_outputs(spark: SparkSession, prep: Prepared, model: LinearModel, out_dir: str | None) -> DataFrame:
+    classes = linear.classify(F.col("value")).alias("prediction")
+    out = predictions(prep, model).select("probe_id", F.col("value").alias("probability"), classes, "flag")
+    return written(out_dir, "predictions", out, coefficients=model.fit_frame(spark), quality=lambda p: metrics.accuracy(p, "flag"))
 
 
 def linreg_predict(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,11 +137,15 @@ def linreg_predict(spark: SparkSession, folder: str) -> DataFrame:
     return linear_regression_job(spark, folder).select("probe_id", "prediction")
 
 
-def linreg_sgd_job(spark: SparkSession, folder: str, max_iter: int = 20000) -> DataFrame:
-    """Stochastic fit (a=0.0003, lam=10, 1% samples, tol 1e-4, at most 20,000 steps) and its predictions."""
+def linreg_sgd_job(spark: SparkSession, folder: str, max_iter: int = 20000, out_dir: str | None = None) -> DataFrame:
+    """Stochastic fit (a=0.0003, lam=10, 1% samples, tol 1e-4, at most 20,000 steps) and its predictions.
+
+    With ``out_dir``, predictions, coefficients (with the converged flag and
+    the number of steps) and quality are written there.
+    """
     prep, model = fit_model(spark, folder, "linear", method="sgd", max_iter=max_iter)
     log.info("linear sgd: converged=%s after %d steps", model.converged, model.iterations)
-    return predictions(prep, model).select("probe_id", F.col("value").alias("prediction"), "y")
+    return _linear_outputs(spark, prep, model, out_dir)
 
 
 def linreg_resume_after_stop(spark: SparkSession, folder: str, stop_after: int = 1000, tol: float = 1e-9,
@@ -153,12 +172,14 @@ def linreg_resume_after_stop(spark: SparkSession, folder: str, stop_after: int =
 def save_state(spark: SparkSession, path: str, theta, steps: int, settings: dict) -> None:
     rows = [(i, float(v), int(steps), json.dumps(settings, sort_keys=True)) for i, v in enumerate(theta)]
     spark.createDataFrame(rows, "term int, value double, steps int, settings string").coalesce(1).write.mode(
-        "overwrite"
+        "append"
     ).parquet(path)
 
 
 def load_state(spark: SparkSession, path: str, settings: dict):
-    rows = sorted(spark.read.parquet(path).collect(), key=lambda r: r["term"])
+    """The coefficients and steps of the state in ``path`` that got farthest."""
+    rows = spark.read.parquet(path).collect()
+    rows = sorted((r for r in rows if r["steps"] == max(x["steps"] for x in rows)), key=lambda r: r["term"])
     stored = json.loads(rows[0]["settings"])
     if stored != json.loads(json.dumps(settings, sort_keys=True)):
         raise ValueError(f"saved state belongs to different settings: {stored} != {settings}")
@@ -184,12 +205,13 @@ def logreg_fit(spark: SparkSession, folder: str) -> DataFrame:
     return model.fit_frame(spark)
 
 
-def logistic_regression_job(spark: SparkSession, folder: str) -> DataFrame:
-    """probe_id, probability, prediction (probability > 0.5) and flag for every probe."""
+def logistic_regression_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """probe_id, probability, prediction (probability > 0.5) and flag for every probe.
+
+    With ``out_dir``, predictions, coefficients and quality are written there.
+    """
     prep, model = fit_model(spark, folder, "logistic")
-    out = predictions(prep, model)
-    return out.select("probe_id", F.col("value").alias("probability"),
-                      linear.classify(F.col("value")).alias("prediction"), "flag")
+    return _logistic_outputs(spark, prep, model, out_dir)
 
 
 def logreg_predict_proba(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,10 +222,8 @@ def logreg_predict(spark: SparkSession, folder: str) -> DataFrame:
     return logistic_regression_job(spark, folder).select("probe_id", "prediction")
 
 
-def logreg_sgd_job(spark: SparkSession, folder: str, max_iter: int = 100000) -> DataFrame:
+def logreg_sgd_job(spark: SparkSession, folder: str, max_iter: int = 100000, out_dir: str | None = None) -> DataFrame:
     """Stochastic logistic fit (a=0.003, lam=1, 1% samples, tol 1e-4) and its classes."""
     prep, model = fit_model(spark, folder, "logistic", method="sgd", a=0.003, lam=1.0, max_iter=max_iter)
     log.info("logistic sgd: converged=%s after %d steps", model.converged, model.iterations)
-    out = predictions(prep, model)
-    return out.select("probe_id", F.col("value").alias("probability"),
-                      linear.classify(F.col("value")).alias("prediction"), "flag")
+    return _logistic_outputs(spark, prep, model, out_dir)

@@ -23,6 +23,7 @@ from tablelearn.operators.neighbors import (
     resolve_weighting,
     weighted_mean,
 )
+from tablelearn.plans.outputs import written
 from tablelearn.plans.prepare import FEATURES, Prepared, prepare_readings
 
 
@@ -92,16 +93,20 @@ def knn_predictions(
 
 def knn_regression(
     spark: SparkSession, folder: str, k: int = 10, metric: str = "minkowski", p: float = 3.0, weighting: str = "inverse",
-    index_cache: dict | None = None,
+    index_cache: dict | None = None, out_dir: str | None = None,
 ) -> DataFrame:
-    """probe_id, prediction (weighted mean neighbour y), y for every probe."""
+    """probe_id, prediction (weighted mean neighbour y), y for every probe.
+
+    With ``out_dir``, predictions and their r-squared are written there.
+    """
     weighting = resolve_weighting(weighting)
     _, pv = resolve_metric(metric, p)
     prep = prepare_readings(spark, folder, "y")
     pred = knn_predictions(prep, k, pv, weighting, "y", index_cache)
-    return prep.probes.select("probe_id", "y").join(pred, "probe_id", "left").select(
+    out = prep.probes.select("probe_id", "y").join(pred, "probe_id", "left").select(
         "probe_id", F.col("value").alias("prediction"), "y"
     )
+    return written(out_dir, "predictions", out, quality=metrics.r2)
 
 
 def knn_regress_query(spark: SparkSession, folder: str, **kw) -> DataFrame:
@@ -110,20 +115,23 @@ def knn_regress_query(spark: SparkSession, folder: str, **kw) -> DataFrame:
 
 def knn_classification(
     spark: SparkSession, folder: str, k: int = 8, metric: str = "minkowski", p: float = 3.0, weighting: str = "exponential",
-    index_cache: dict | None = None,
+    index_cache: dict | None = None, out_dir: str | None = None,
 ) -> DataFrame:
-    """probe_id, probability of flag 1, prediction (probability > 0.5) and flag."""
+    """probe_id, probability of flag 1, prediction (probability > 0.5) and flag.
+
+    With ``out_dir``, predictions and their accuracy are written there.
+    """
     weighting = resolve_weighting(weighting)
     _, pv = resolve_metric(metric, p)
     prep = prepare_readings(spark, folder, "flag")
     prob = knn_predictions(prep, k, pv, weighting, "flag", index_cache)
-    out = prep.probes.select("probe_id", "flag").join(prob, "probe_id", "left")
-    return out.select(
+    out = prep.probes.select("probe_id", "flag").join(prob, "probe_id", "left").select(
         "probe_id",
         F.col("value").alias("probability"),
         classify(F.col("value")).alias("prediction"),
         F.col("flag").cast("int").alias("flag"),
     )
+    return written(out_dir, "predictions", out, quality=lambda p: metrics.accuracy(p, "flag"))
 
 
 def knn_predict_proba_query(spark: SparkSession, folder: str, **kw) -> DataFrame:
@@ -134,12 +142,6 @@ def knn_classify_query(spark: SparkSession, folder: str, **kw) -> DataFrame:
     return knn_classification(spark, folder, **kw).select("probe_id", "prediction")
 
 
-def knn_regression_report(spark: SparkSession, folder: str) -> dict:
-    """r-squared of the default kNN regression on the probes."""
-    row = metrics.r2(knn_regression(spark, folder)).first()
-    return {"rows": row["rows"], "r2": row["r2"]}
-
-
 def prediction_report(
     spark: SparkSession, folder: str, rows: int = 10, k: int = 10, metric: str = "minkowski", p: float = 3.0,
     weighting: str = "inverse",

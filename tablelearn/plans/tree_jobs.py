@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.operators import metrics, tree
 from tablelearn.operators.tree import TreeModel
+from tablelearn.plans.outputs import written
 from tablelearn.plans.prepare import FEATURES, training_readings
 from tablelearn.plans.visit_jobs import training_sessions
 from tablelearn.session import shared_dir
@@ -47,13 +48,12 @@ def tree_predict(spark: SparkSession, folder: str) -> DataFrame:
 def subscription_tree_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Predicted subscription (and share) of every unlabelled current session.
 
-    With ``out_dir`` the node table is written there too.
+    With ``out_dir``, predictions and the node table are written there.
     """
     model = fit_sessions(spark, folder)
-    if out_dir is not None:
-        model.node_frame(spark).write.mode("overwrite").parquet(f"{out_dir}/nodes")
     current = current_versions(tables.visits(spark, folder), with_versions=False)
-    return tree.predict(model, current.where(F.col("subscription").isNull()), keep=["visit_id"])
+    out = tree.predict(model, current.where(F.col("subscription").isNull()), keep=["visit_id"])
+    return written(out_dir, "predictions", out, nodes=model.node_frame(spark))
 
 
 # ------------------------------------------------------------------ root split
@@ -151,19 +151,16 @@ def csv_tree_job(spark: SparkSession, folder: str, out_dir: str | None = None) -
     """Subscription tree grown on the parsed exports, scored on its own training rows.
 
     Returns export_name, line_no, subscription and prediction per training
-    row.  With ``out_dir`` the node table, the quarantine and the training
-    accuracy are written there too.
+    row.  With ``out_dir``, predictions, the node table, the quarantine and the
+    training accuracy are written there.
     """
     parsed = parse_exports(tables.visit_exports(spark, folder))
     train = parsed.rows.where(F.col("subscription").isNotNull())
     model = tree.fit(train, SESSION_FEATURES, "subscription", **SESSION_TREE)
     out = tree.predict(model, train, keep=["export_name", "line_no", "subscription"]).select(
         "export_name", "line_no", "subscription", "prediction")
-    if out_dir is not None:
-        model.node_frame(spark).write.mode("overwrite").parquet(f"{out_dir}/nodes")
-        parsed.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-        metrics.accuracy(out, "subscription", "prediction").write.mode("overwrite").parquet(f"{out_dir}/accuracy")
-    return out
+    return written(out_dir, "predictions", out, nodes=model.node_frame(spark), quarantine=parsed.quarantine,
+                   accuracy=lambda p: metrics.accuracy(p, "subscription"))
 
 
 # ------------------------------------------------------------------ numeric tree
@@ -176,11 +173,13 @@ def fit_numeric(spark: SparkSession, folder: str, **params) -> TreeModel:
 
 
 def tree_numeric_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Entropy tree on unscaled x1..x4 predicting flag; probe_id, prediction and flag per probe."""
+    """Entropy tree on unscaled x1..x4 predicting flag; probe_id, prediction and flag per probe.
+
+    With ``out_dir``, predictions, the node table and the accuracy are written there.
+    """
     model = fit_numeric(spark, folder)
-    if out_dir is not None:
-        model.node_frame(spark, "int").write.mode("overwrite").parquet(f"{out_dir}/nodes")
     probes = tables.probes(spark, folder)
     out = tree.predict(model, probes.select("probe_id", *FEATURES, F.col("flag").cast("int").alias("flag")),
                        keep=["probe_id", "flag"])
-    return out.select("probe_id", F.col("prediction").cast("int").alias("prediction"), "flag")
+    out = out.select("probe_id", F.col("prediction").cast("int").alias("prediction"), "flag")
+    return written(out_dir, "predictions", out, nodes=model.node_frame(spark, "int"), accuracy=lambda p: metrics.accuracy(p, "flag"))

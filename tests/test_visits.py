@@ -69,8 +69,8 @@ def test_late_versions_rewrite_only_their_buckets(spark, sf0001, tmp_path):
     few = deliveries.where(late).orderBy("visit_id").limit(3)
     touched = table.upsert(few)
     assert 1 <= len(touched) <= 3
-    written = spark.read.parquet(f"{tmp_path}/current/rows").groupBy("generation").agg(F.collect_set("bucket")).collect()
-    assert {g: len(b) for g, b in written} == {0: 32, 1: len(touched)}
+    written = spark.read.parquet(f"{tmp_path}/current/rows").groupBy("written").agg(F.collect_set("bucket")).collect()
+    assert {name.split("-")[0]: len(buckets) for name, buckets in written} == {"0": 32, "1": len(touched)}
     table.upsert(deliveries.where(late))
     table.upsert(deliveries.where("visit_id % 7 = 0"))  # old versions and repeats change nothing
     assert table.upsert(deliveries.limit(0)) == []
@@ -86,7 +86,7 @@ def test_a_broken_off_upsert_changes_nothing(spark, tmp_path):
     table.upsert(spark.createDataFrame([(i, dt.datetime(2026, 1, 1), 0) for i in range(9)], schema), 0)
     new = spark.createDataFrame([(i, dt.datetime(2026, 1, 2), 1) for i in range(3)], schema)
     # files without the list that makes them valid, as an upsert leaves them that ends too early
-    new.selectExpr("*", "array(received_at) as _seen", "0 as bucket").write.partitionBy("bucket").parquet(f"{tmp_path}/t/rows/generation=1")
+    new.selectExpr("*", "array(received_at) as _seen", "0 as bucket").write.partitionBy("bucket").parquet(f"{tmp_path}/t/rows/written=1-broken")
     assert {r.v for r in table.read().collect()} == {0}
     table.upsert(new, 1)
     assert table.upsert(new.withColumn("v", new.v + 1), 1) == []  # this generation is there already
