@@ -16,7 +16,6 @@ import json
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablelearn.operators import kmeans
 from tablelearn.operators.kmeans import KMeansModel, KMeansState
