@@ -2,6 +2,7 @@ import math
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from tablelearn.llm import search
@@ -46,3 +47,11 @@ def test_empty_tables_find_nothing(spark):
     some = spark.createDataFrame([(1, "a b")], "query_id long, text string")
     assert search.search(search.build_index(nothing), some).count() == 0
     assert search.search(search.build_index(some.toDF("doc_id", "text")), nothing.toDF("query_id", "text")).count() == 0
+
+
+def test_shards_are_written_one_by_one(spark, corpus, monkeypatch):
+    monkeypatch.setattr(search, "SHARD_BYTES", 500)
+    index = search.build_index(spark.createDataFrame(corpus, "doc_id long, text string").coalesce(1))
+    files = [pq.ParquetFile(f.removeprefix("file:")).metadata for f in index.inputFiles()]
+    assert sum(f.num_rows for f in files) > 1
+    assert all(f.num_row_groups == f.num_rows for f in files)
