@@ -21,7 +21,7 @@ from math import ceil, sqrt
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,8 @@ from tablelearn.session import fresh_dir, ship_package
 
 #: Rows in a cell at most, and about the rows that one task deals to cells.
 LEAF, CHUNK = 64, 1_000_000
+#: About the queries that one task compares with a group, and the distances it holds at once.
+ASKED, HELD = 200_000, 2_000_000
 
 
 @dataclass(frozen=True)
@@ -41,6 +43,7 @@ class NeighborIndex:
     counts: np.ndarray  # rows of each group
     low: np.ndarray  # smallest features of each group, one line for each
     high: np.ndarray
+    parts: np.ndarray  # tasks that each group was dealt to
     cells: DataFrame  # _group, _cell, _n, _low_<feature>, _high_<feature>
     rows: DataFrame  # the training columns, _group, _cell, _copy
 
@@ -49,6 +52,11 @@ class NeighborIndex:
         return int(self.counts.sum())
 
 
+def _part() -> Column:
+    """The part of its group that a cell belongs to, which its number tells."""
+    return F.shiftright("_cell", 24).bitwiseAND(0xFFFF).cast("int")
+
+
 def _norm(parts: list[np.ndarray], p: float) -> np.ndarray:
     total = sum(d if p == 1.0 else d * d if p == 2.0 else d**p for d in parts)
     return total if p == 1.0 else np.sqrt(total) if p == 2.0 else total ** (1.0 / p)
@@ -146,12 +154,13 @@ def open_index(spark: SparkSession, path: str) -> NeighborIndex:
     p, features = spark.read.parquet(f"{path}/settings").first()
     cells = spark.read.parquet(f"{path}/cells")
     low, high = [f"_low_{f}" for f in features], [f"_high_{f}" for f in features]
-    boxes = cells.groupBy("_group").agg(F.sum("_n"), *[F.min(q(c)) for c in low], *[F.max(q(c)) for c in high]).collect()
+    boxes = cells.groupBy("_group").agg(F.max(_part()), F.sum("_n"), *[F.min(q(c)) for c in low], *[F.max(q(c)) for c in high]).collect()
     table = np.zeros((max((r[0] for r in boxes), default=-1) + 1, 1 + 2 * len(features)))
+    parts = np.zeros(len(table), np.int64)
     for r in boxes:
-        table[r[0]] = r[1:]
+        parts[r[0]], table[r[0]] = r[1] + 1, r[2:]
     counts, low, high = table[:, 0].astype(np.int64), table[:, 1 : 1 + len(features)], table[:, 1 + len(features) :]
-    return NeighborIndex(tuple(features), p, counts, low, high, cells, spark.read.parquet(f"{path}/rows"))
+    return NeighborIndex(tuple(features), p, counts, low, high, parts, cells, spark.read.parquet(f"{path}/rows"))
 
 
 def _certain_bound(queries: DataFrame, index: NeighborIndex, k: int) -> DataFrame:
@@ -170,12 +179,12 @@ def _certain_bound(queries: DataFrame, index: NeighborIndex, k: int) -> DataFram
     return _with_boxes(queries, index, choose, new)
 
 
-def _groups_within(queries: DataFrame, index: NeighborIndex) -> DataFrame:
-    """One row for each group (_group) with rows that may lie within a query's _look, and for its _home."""
+def _groups_within(queries: DataFrame, index: NeighborIndex, home: bool = True) -> DataFrame:
+    """One row for each group (_group) with rows that may lie within a query's _look, with or without its _home."""
 
     def choose(part: pa.RecordBatch, near: np.ndarray, far: np.ndarray) -> pa.RecordBatch:
         within = near <= np.asarray(part["_look"], float)[:, None]
-        within[np.arange(len(near)), np.asarray(part["_home"])] = True
+        within[np.arange(len(near)), np.asarray(part["_home"])] = home
         line, group = np.nonzero(within & np.isfinite(far))
         part = part.take(pa.array(line))
         return pa.RecordBatch.from_arrays([*part.columns, pa.array(group, pa.int32())], [*part.schema.names, "_group"])
@@ -230,3 +239,114 @@ def cells_to_search(queries: DataFrame, index: NeighborIndex, k: int, reach: flo
     asked = _groups_within(bounded, index).join(index.cells, "_group")
     within = (to_cell <= F.col("_look")) | F.coalesce(F.col("_cell") == F.col("_first"), F.lit(False))
     return asked.where(within).select("_qid", *features, "_bound", "_cell", "_n")
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
+class _Cells:
+    """The rows of a part of a group, cell by cell."""
+
+    def __init__(self, rows: pa.Table, features: Sequence[str], id_col: str, p: float):
+        cell = np.asarray(rows["_cell"])
+        self.order = np.argsort(cell, kind="stable")
+        self.p, self.X, self.ids = p, _matrix(rows, features)[self.order], np.asarray(rows[id_col])[self.order]
+        self.starts = np.flatnonzero(np.diff(cell[self.order], prepend=-1))
+        self.sizes = np.diff(self.starts, append=len(cell))
+        self.low, self.high = np.minimum.reduceat(self.X, self.starts), np.maximum.reduceat(self.X, self.starts)
+
+    def _compared(self, Q: np.ndarray, query: np.ndarray, cell: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, row and distance for the rows of each pair of a query and a cell."""
+        query, row = np.repeat(query, self.sizes[cell]), _ranges(self.starts[cell], self.sizes[cell])
+        return query, row, _norm([np.abs(Q[query, i] - self.X[row, i]) for i in range(Q.shape[1])], self.p)
+
+    def nearest(self, Q: np.ndarray, look: np.ndarray, bound: np.ndarray, k: int, first: bool):
+        """Query, row and distance of each query's k nearest rows within ``bound``, from cells that come within ``look``.
+
+        With ``first`` the nearest cell with k rows tightens both before others are read.
+        """
+        step = max(1, HELD // len(self.starts))
+        for begin in range(0, len(Q), step):
+            q, reach, within = Q[begin : begin + step], look[begin : begin + step], bound[begin : begin + step]
+            gaps = [np.maximum(np.maximum(self.low[None, :, i] - x[:, None], x[:, None] - self.high[None, :, i]), 0.0) for i, x in enumerate(q.T)]
+            near = _norm(gaps, self.p)
+            if first and (self.sizes >= k).any():
+                line, _, d = self._compared(q, np.arange(len(q)), np.where(self.sizes >= k, near, np.inf).argmin(axis=1))
+                d = d[np.lexsort((d, line))]
+                kth = d[np.searchsorted(line, np.arange(len(q))) + k - 1] * (1 + 1e-9) + 1e-12
+                reach, within = np.minimum(reach, kth), np.minimum(within, kth)
+            line, cell = np.nonzero(near <= reach[:, None])
+            held = np.cumsum(self.sizes[cell]) // HELD
+            # a query's cells stay together, so that its rows can be ranked
+            held = held[np.searchsorted(line, line)]
+            for some in np.split(np.arange(len(line)), np.flatnonzero(np.diff(held)) + 1):
+                found, row, d = self._compared(q, line[some], cell[some])
+                good = d <= within[found]
+                found, row, d = found[good], row[good], d[good]
+                order = np.lexsort((self.ids[row], d, found))
+                found, row, d = found[order], row[order], d[order]
+                best = np.arange(len(found)) - np.searchsorted(found, found) < k
+                yield begin + found[best], self.order[row[best]], d[best]
+
+
+def _search_groups(asked: DataFrame, index: NeighborIndex, k: int, id_col: str, carry: Sequence[str], first: bool) -> DataFrame:
+    """_qid, the ids, ``carry`` and distances of the k nearest rows that each query finds in its _group.
+
+    A group and its queries meet in one task, or in several if either are very many.
+    """
+    spark, features, p = asked.sparkSession, list(index.features), index.p
+    many = {r["_group"]: 1 + r["count"] // ASKED for r in asked.groupBy("_group").count().collect()}
+    groups = spark.createDataFrame([(g, n, int(index.parts[g])) for g, n in many.items()], "_group int, _deals int, _parts int")
+    key = ["_group", "_part", "_deal"]
+    asked = asked.join(F.broadcast(groups), "_group").withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    asked = asked.withColumn("_deal", F.pmod(F.xxhash64("_qid"), F.col("_deals")).cast("int"))
+    asked = asked.select(*key, "_qid", *[f"_q_{f}" for f in features], "_look", "_bound")
+    rows = index.rows.where(F.col("_copy") < k).join(F.broadcast(groups), "_group").withColumn("_part", _part())
+    rows = rows.withColumn("_deal", F.explode(F.sequence(F.lit(0), F.col("_deals") - 1)))
+    kept = list(dict.fromkeys([id_col, *carry]))
+    rows = rows.select(*key, "_cell", *dict.fromkeys([*features, *kept]))
+
+    def search(queries: pa.Table, ours: pa.Table) -> pa.Table:
+        found = [schema_of(queries, ours)]
+        if queries.num_rows and ours.num_rows:
+            cells = _Cells(ours, features, id_col, p)
+            Q = _matrix(queries, [f"_q_{f}" for f in features])
+            for q, row, d in cells.nearest(Q, np.asarray(queries["_look"]), np.asarray(queries["_bound"]), k, first):
+                near = ours.select(kept).take(pa.array(row))
+                found.append(pa.table([queries["_qid"].take(pa.array(q)), pa.array(d), *near.columns], ["_qid", "distance", *kept]))
+        return pa.concat_tables(found)
+
+    def schema_of(queries: pa.Table, ours: pa.Table) -> pa.Table:
+        fields = [queries.schema.field("_qid"), pa.field("distance", pa.float64()), *[ours.schema.field(c) for c in kept]]
+        return pa.schema([f.with_nullable(True) for f in fields]).empty_table()
+
+    schema = T.StructType([asked.schema["_qid"], T.StructField("distance", T.DoubleType()), *[rows.schema[c] for c in kept]])
+    return asked.groupBy(*key).cogroup(rows.groupBy(*key)).applyInArrow(search, schema)
+
+
+def nearest_rows(queries: DataFrame, index: NeighborIndex, k: int, id_col: str, carry: Sequence[str], reach: float = 1.0) -> DataFrame:
+    """_qid, ``id_col``, distance and ``carry`` of rows among which are each query's k nearest.
+
+    ``queries`` has _qid and _q_<feature>.  Each query first finds the k nearest
+    rows of its own group.  Only groups that come within the last one's distance
+    are then asked for nearer rows, so what is shuffled grows with the rows and
+    the queries.  With ``reach`` below 1 only cells that come within that part of
+    the distance are read there.
+    """
+    spark = queries.sparkSession
+    ship_package(spark)
+    start = _certain_bound(queries, index, k).withColumn("_bound", F.col("_bound") * (1 + 1e-9) + 1e-12)
+    path = fresh_dir(spark, "nearest")
+    own = _search_groups(start.withColumn("_group", F.col("_home")).withColumn("_look", F.col("_bound")), index, k, id_col, carry, True)
+    own.write.parquet(path)
+    own = spark.read.schema(own.schema).parquet(path)
+    kth = own.groupBy("_qid").agg(F.get(F.array_sort(F.collect_list("distance")), F.lit(k - 1)).alias("_kth"))
+    # rounding must not drop a neighbour
+    bound = F.least("_bound", F.col("_kth") * (1 + 1e-9) + 1e-12)
+    look = F.when(F.col("_kth").isNull(), F.col("_bound")).otherwise(F.col("_bound") * reach)
+    bounded = start.join(kth, "_qid", "left").withColumn("_bound", bound).withColumn("_look", look)
+    others = _search_groups(_groups_within(bounded, index, home=False), index, k, id_col, carry, False)
+    return own.unionByName(others)

@@ -4,10 +4,11 @@ No query is compared with every training row.  The rows lie in small cells of
 a stored two-level index (:mod:`tablelearn.operators.neighbor_index`).  For
 each query:
 
-* the k-th distance among the rows of a near cell is an upper bound on the
+* the k-th distance among the rows of its own group is an upper bound on the
   distance of its k-th neighbour;
-* only cells whose box comes within that bound can hold a neighbour, and only
-  their rows are compared with the query.
+* only groups and cells whose box comes within that bound can hold a nearer
+  row, and only their rows are compared with the query.  Each group meets its
+  queries in one place and sends back k rows for each at most.
 
 Every row within the bound survives, so the k nearest (ties broken by the
 smaller training id) are exact.  Cells keep their size as the table grows, and
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelearn.functions.vectors import expr, minkowski_sql
-from tablelearn.operators.neighbor_index import NeighborIndex, build_index, cells_to_search
+from tablelearn.operators.neighbor_index import NeighborIndex, build_index, nearest_rows
 
 WEIGHTINGS = ("equal", "inverse", "exponential")
 
@@ -57,22 +58,13 @@ def knn_join(
         raise ValueError(f"k={k} exceeds the {rows} training rows")
     index = prebuilt or build_index(train, features, train_id, p, rows)
     asked = query.select(F.col(query_id).alias("_qid"), *[F.col(f).cast("double").alias(f"_q_{f}") for f in features])
-    cells = cells_to_search(asked, index, k, reach)
-    t = index.rows.where(F.col("_copy") < k).select(
-        F.col(train_id).alias("_tid"), "_cell", *[F.col(f).alias(f"_t_{f}") for f in features], *carry
-    )
-    dist = minkowski_sql([f"_q_{f}" for f in features], [f"_t_{f}" for f in features], index.p)
-    near = (
-        cells.join(t, "_cell")
-        .select("_qid", "_tid", expr(f"{dist} AS distance"), "_bound", *carry)
-        .where(expr("distance <= _bound"))
-    )
-    w = Window.partitionBy("_qid").orderBy(F.col("distance"), F.col("_tid"))
+    near = nearest_rows(asked, index, k, train_id, carry, reach)
+    w = Window.partitionBy("_qid").orderBy(F.col("distance"), F.col(train_id))
     ranked = near.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(k))
     return ranked.select(
         F.col("_qid").alias(query_id),
         F.col("rank").cast("int").alias("rank"),
-        F.col("_tid").alias(train_id),
+        F.col(train_id),
         F.col("distance"),
         *[F.col(c) for c in carry],
     )

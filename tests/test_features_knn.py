@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same, run_sql
 from tablelearn.operators import neighbor_index
-from tablelearn.operators.neighbor_index import build_index, cells_to_search, open_index
+from tablelearn.operators.neighbor_index import build_index, cells_to_search, nearest_rows, open_index
 from tablelearn.operators.neighbors import knn_join
 from tablelearn.plans import feature_jobs as fj
 from tablelearn.plans import feature_sql as fs
@@ -173,3 +173,16 @@ def test_a_stored_index_is_found_again(spark, tmp_path):
     query = train.where("id < 5").withColumnRenamed("id", "qid")
     again = knn_join(None, query, COLUMNS, 3, prebuilt=index).collect()
     assert sorted(again) == sorted(knn_join(train, query, COLUMNS, 3, 3.0).collect())
+
+
+def test_groups_send_back_few_rows_for_a_query(spark, monkeypatch):
+    monkeypatch.setattr(neighbor_index, "ASKED", 30)  # deal the queries of a group out to several tasks
+    monkeypatch.setattr(neighbor_index, "HELD", 2000)  # and compare them in small steps
+    rows, train = points(spark, 4000)
+    query = train.where("id % 20 = 0")
+    asked = query.select(F.col("id").alias("_qid"), *[F.col(c).alias(f"_q_{c}") for c in COLUMNS])
+    found = nearest_rows(asked, build_index(train, COLUMNS, "id", 2.0), 10, "id", ["a"]).toPandas()
+    assert len(found) < 3 * 10 * 200
+    for q, near in found.groupby("_qid"):
+        distance = np.linalg.norm(rows - rows[q], axis=1)
+        assert list(near.sort_values(["distance", "id"]).id[:10]) == list(np.lexsort((np.arange(4000), distance))[:10])
