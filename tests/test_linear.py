@@ -2,8 +2,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_same, run_sql
+from tablelearn.functions.hashing import in_sample, sample_turn_np
 from tablelearn.operators import linear
 from tablelearn.plans import linear_jobs as lj
 from tablelearn.plans import linear_sql as ls
@@ -95,6 +97,16 @@ def test_chunked_sgd_replays_the_single_steps(spark, sf0001, kind):
     assert np.allclose(one_per_pass.theta, th, rtol=1e-10, atol=1e-12)
 
 
+def test_a_row_is_drawn_once_for_many_steps(spark):
+    """The work of a stochastic fit grows with its samples, not with rows times steps."""
+    ids = np.arange(2000)
+    rows = spark.range(2000).select("id", *[in_sample(3, step, 1, F.col("id"), 0.1).alias(str(step)) for step in range(10, 20)])
+    drawn = rows.toPandas().sort_values("id").drop(columns="id").to_numpy()
+    assert (drawn.sum(axis=1) == 1).all()
+    assert (drawn.argmax(axis=1) == sample_turn_np(3, 1, 1, ids, 0.1)).all()
+    assert (abs(drawn.mean(axis=0) - 0.1) < 0.03).all()
+
+
 def test_resume_equals_uninterrupted(spark, sf0001, tmp_path):
     a = lj.linreg_resume_after_stop(spark, sf0001, stop_after=50, state_dir=str(tmp_path / "s1")).collect()
     b = lj.linreg_resume_after_stop(spark, sf0001, stop_after=10**9, state_dir=str(tmp_path / "s2")).collect()
