@@ -107,6 +107,18 @@ def test_a_row_is_drawn_once_for_many_steps(spark):
     assert (abs(drawn.mean(axis=0) - 0.1) < 0.03).all()
 
 
+def test_logistic_passes_follow_the_single_steps(spark, sf0001):
+    """Many steps on the sums of one pass stay within a hundredth of tol each."""
+    prep = lj._prepared(spark, sf0001, "logistic")
+    train = lj._train(prep, "logistic").cache()
+    settings = dict(max_iter=40, id_col="reading_id", fraction=0.2, seed=5, m=prep.rows)
+    one = linear.fit(train, FEATURES, "label", "logistic", 0.01, 1.0, "sgd", tol=1e-6, budget_rows=1, **settings)
+    many = linear.fit(train, FEATURES, "label", "logistic", 0.01, 1.0, "sgd", tol=1e-6, **settings)
+    train.unpersist()
+    assert one.iterations == many.iterations == 40
+    assert np.allclose(one.theta, many.theta, rtol=0, atol=40 * 1e-8)
+
+
 def test_resume_equals_uninterrupted(spark, sf0001, tmp_path):
     a = lj.linreg_resume_after_stop(spark, sf0001, stop_after=50, state_dir=str(tmp_path / "s1")).collect()
     b = lj.linreg_resume_after_stop(spark, sf0001, stop_after=10**9, state_dir=str(tmp_path / "s2")).collect()
