@@ -2,6 +2,7 @@ import math
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -55,3 +56,14 @@ def test_shards_are_written_one_by_one(spark, corpus, monkeypatch):
     files = [pq.ParquetFile(f.removeprefix("file:")).metadata for f in index.inputFiles()]
     assert sum(f.num_rows for f in files) > 1
     assert all(f.num_row_groups == f.num_rows for f in files)
+
+
+def test_tasks_receive_shards_one_by_one(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    with search.rows_one_by_one(spark):
+        assert [r.n for r in spark.range(5).coalesce(1).mapInArrow(sizes, "n long").collect()] == [1] * 5
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
