@@ -43,6 +43,17 @@ def test_packed_sequences_give_the_token_ids_back(spark, corpus):
         assert at <= 2048
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
+def test_an_encoder_remembers_a_bounded_number_of_short_words(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 20)
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    text = " ".join(f"x{i}y, word{'s' * i} End; (3.{i})" for i in range(100))
+    assert array("I", encoder.encode(text.encode())).tolist() == encoder._tokenizer.encode(text, add_special_tokens=False).ids
+    kept = [d for d in (encoder, *vars(encoder).values()) if isinstance(d, dict)]
+    assert sum(map(len, kept)) <= 20
+    assert max(map(len, encoder)) <= packing.LONGEST_KNOWN
+
+
 def test_budgets_pass_shortages_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", 100), ("a", "y", 1000), ("b", "z", 1000)], "_k string, _s string, tokens long")
     weights = {"_k": {"a": 1.0, "b": 1.0}, "_s": {"x": 3.0, "y": 1.0}}
