@@ -1,6 +1,7 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from helpers import assert_same, run_sql
@@ -258,3 +259,15 @@ def test_partition_follows_the_best_split(spark, sf0001):
     column = sessions.loc[got.index, best.feature]
     want = column == best.value if column.dtype == object else column >= float(best.value)
     assert len(got) == len(sessions) and (got == want.fillna(False)).all() and got.nunique() == 2
+
+
+@pytest.mark.parametrize("criterion", tree.CRITERIA)
+def test_few_ranges_of_a_column_are_counted_value_by_value(criterion):
+    # made-up classes of 10,000 rows with the values 0 to 9,999, in 100 ranges
+    label = (np.arange(10_000) >= 4_242) ^ (np.random.default_rng(3).random(10_000) < 0.1)
+    each = np.stack([~label, label], axis=1).astype(int)
+    counts = each.reshape(1, 1, 100, 100, 2).sum(axis=3)
+    above = counts[:, :, ::-1].cumsum(axis=2)[:, :, ::-1] - counts
+    asked = tree._promising(counts, above, each.sum(axis=0)[None], criterion, 1)[0, 0]
+    best = tree._gain(each[::-1].cumsum(axis=0)[::-1], each.sum(axis=0), criterion).argmax()
+    assert asked[best // 100] and asked.sum() <= 5
