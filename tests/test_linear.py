@@ -140,3 +140,17 @@ def test_sgd_jobs_reach_the_exact_quality(spark, sf001):
     acc_sgd = fj.score_accuracy_of(spark, sf0001, lj.logreg_sgd_job(spark, sf0001)).first()["accuracy"]
     acc = fj.score_accuracy_of(spark, sf0001, lj.logistic_regression_job(spark, sf0001)).first()["accuracy"]
     assert acc_sgd >= acc - 0.02
+
+
+def test_full_batch_logistic_steps_share_passes(spark, sf0001, monkeypatch):
+    prep = lj._prepared(spark, sf0001, "logistic")
+    train = lj._train(prep, "logistic").persist()
+    th = (0.0,) * 5
+    for _ in range(30):
+        th = linear.step(train, FEATURES, "label", th, 0.01, 1.0, "logistic", prep.rows)
+    passes, sums = [], linear._sample_sums
+    monkeypatch.setattr(linear, "_sample_sums", lambda *args: passes.append(1) or sums(*args))
+    model = linear.fit(train, FEATURES, "label", "logistic", 0.01, 1.0, "gd", tol=1e-4, max_iter=30, m=prep.rows)
+    train.unpersist()
+    assert model.iterations == 30 and not model.converged and model.method == "gd"
+    assert np.allclose(model.theta, th, atol=1e-5) and len(passes) <= 10
